@@ -161,7 +161,7 @@ def anomaly_replay_job(spark: SparkSession, tables_dir: str, a: float = 6.0, n:
 
 # --------------------------------------------------------------------------- reference SQL
 
-_SLOTS_SQL = """
+SLOTS_SQL_TEMPLATE = """
 WITH f AS (SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, count(DISTINCT user_id) AS users_feed,
                   count(*) FILTER (WHERE action = 'view') AS views, count(*) FILTER (WHERE action = 'like') AS likes
            FROM feed_actions {where} GROUP BY 1),
@@ -178,9 +178,9 @@ _AS_OF = """(SELECT max(time) FROM feed_actions)"""
 _WINDOW = f"""WHERE time >= CAST(CAST({_AS_OF} AS DATE) - 1 AS TIMESTAMP)
               AND time < time_bucket(INTERVAL 15 MINUTE, {_AS_OF})"""
 
-SLOT_METRICS_SQL = _SLOTS_SQL.format(where=_WINDOW)
+SLOT_METRICS_SQL = SLOTS_SQL_TEMPLATE.format(where=_WINDOW)
 
-_BANDS_SQL = """
+BANDS_SQL_TEMPLATE = """
 WITH s AS ({slots}),
      l AS (SELECT * FROM (SELECT ts, CAST(users_feed AS DOUBLE) AS users_feed, CAST(views AS DOUBLE) AS views,
                                  CAST(likes AS DOUBLE) AS likes, ctr, CAST(users_message AS DOUBLE) AS users_message,
@@ -200,19 +200,19 @@ FROM r
 """
 
 IQR_BANDS_SQL = f"""
-SELECT metric, ts, value, up, low FROM ({_BANDS_SQL.format(slots=SLOT_METRICS_SQL, ahead=1)})
+SELECT metric, ts, value, up, low FROM ({BANDS_SQL_TEMPLATE.format(slots=SLOT_METRICS_SQL, ahead=1)})
 """
 
-_ALERTS_SQL = """
+ALERTS_SQL_TEMPLATE = """
 SELECT metric, ts, value AS current, previous,
        CASE WHEN previous = 0 OR previous IS NULL THEN NULL ELSE round_even(100.0 * (1 - value / previous), 2) END
          AS drop_pct, up, low
 FROM ({bands}) WHERE value > up OR value < low
 """
 
-ANOMALY_REPLAY_SQL = _ALERTS_SQL.format(bands=_BANDS_SQL.format(slots=_SLOTS_SQL.format(where=""), ahead=0))
+ANOMALY_REPLAY_SQL = ALERTS_SQL_TEMPLATE.format(bands=BANDS_SQL_TEMPLATE.format(slots=SLOTS_SQL_TEMPLATE.format(where=""), ahead=0))
 
 SLOT_ANOMALY_ALERTS_SQL = f"""
-SELECT * FROM ({_ALERTS_SQL.format(bands=_BANDS_SQL.format(slots=SLOT_METRICS_SQL, ahead=0))})
+SELECT * FROM ({ALERTS_SQL_TEMPLATE.format(bands=BANDS_SQL_TEMPLATE.format(slots=SLOT_METRICS_SQL, ahead=0))})
 WHERE ts = (SELECT max(ts) FROM ({SLOT_METRICS_SQL}))
 """

@@ -309,3 +309,60 @@ def aa_calibration_job(spark: SparkSession, tables_dir: str, start=AA_START, end
     p = aa_test(_units(spark, tables_dir, start, end, arms), arms[0], arms[1], replicates, size, seed)
     return aa_calibration(p, alpha)
 
+
+
+# --------------------------------------------------------------------------- reference SQL
+# Each constant states, for the default parameters of the matching job, what
+# the job returns; the tests run it on DuckDB over the same tables.
+
+EXPERIMENT_USER_CTR_SQL = """
+SELECT exp_group, user_id, count(*) FILTER (WHERE action = 'like') AS likes,
+       count(*) FILTER (WHERE action = 'view') AS views,
+       CASE WHEN count(*) FILTER (WHERE action = 'view') = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE action = 'like')) / (count(*) FILTER (WHERE action = 'view')) END AS ctr
+FROM feed_actions WHERE exp_group IN (1, 2) GROUP BY 1, 2
+"""
+
+_FOLD = "CAST('0x' || substr(h, {i}, 8) AS UBIGINT)"
+
+HASH_SPLIT_USERS_SQL = f"""
+WITH u AS (SELECT DISTINCT user_id, md5(CAST(user_id AS VARCHAR) || '-exp_mess_1') AS h FROM feed_actions),
+     g AS (SELECT user_id, CAST(((((({_FOLD.format(i=1)} % 4) * 4294967296 + {_FOLD.format(i=9)}) % 4)
+                                  * 4294967296 + {_FOLD.format(i=17)}) % 4 * 4294967296 + {_FOLD.format(i=25)}) % 4
+                                AS INTEGER) AS grp FROM u)
+SELECT user_id, grp, count(*) OVER (PARTITION BY grp) AS group_size FROM g
+"""
+
+ARM_SUMMARY_SQL = f"""
+SELECT exp_group, count(*) AS users, median(ctr) AS median_ctr,
+       CASE WHEN sum(views) = 0 THEN NULL ELSE sum(likes) / sum(views) END AS pooled_ctr
+FROM ({EXPERIMENT_USER_CTR_SQL}) GROUP BY 1
+"""
+
+SMOOTHED_CTR_SQL = f"""
+WITH u AS ({EXPERIMENT_USER_CTR_SQL}),
+     g AS (SELECT exp_group, sum(likes) / sum(views) AS g FROM u GROUP BY 1)
+SELECT exp_group, user_id, likes, views, (likes + 5 * g) / (views + 5) AS smoothed_ctr FROM u JOIN g USING (exp_group)
+"""
+
+CTR_HISTOGRAM_SQL = f"""
+WITH u AS (SELECT * FROM ({EXPERIMENT_USER_CTR_SQL}) WHERE ctr IS NOT NULL),
+     r AS (SELECT min(ctr) AS lo, max(ctr) AS hi, (max(ctr) - min(ctr)) / 30 AS width FROM u),
+     b AS (SELECT exp_group, CASE WHEN hi = lo THEN 1 ELSE least(CAST(floor((ctr - lo) / width) AS BIGINT) + 1, 30)
+                             END AS bin FROM u, r),
+     grid AS (SELECT DISTINCT exp_group, CAST(t.bin AS BIGINT) AS bin FROM u, range(1, 31) t(bin))
+SELECT grid.exp_group, CAST(grid.bin AS INTEGER) AS bin, lo + (grid.bin - 1) * width AS lower,
+       lo + grid.bin * width AS upper, count(b.bin) AS users
+FROM grid CROSS JOIN r LEFT JOIN b ON b.exp_group = grid.exp_group AND b.bin = grid.bin
+GROUP BY grid.exp_group, grid.bin, lo, width
+"""
+
+SUPERIORITY_PROBABILITY_SQL = f"""
+WITH u AS (SELECT * FROM ({EXPERIMENT_USER_CTR_SQL}) WHERE ctr IS NOT NULL),
+     a AS (SELECT ctr FROM u WHERE exp_group = 1), b AS (SELECT ctr FROM u WHERE exp_group = 2),
+     n AS (SELECT (SELECT count(*) FROM a) AS n_a, (SELECT count(*) FROM b) AS n_b),
+     w AS (SELECT count(*) AS wins FROM a JOIN b ON a.ctr > b.ctr)
+SELECT n_a, n_b, wins / (n_a * n_b) AS probability, 100.0 * wins / (n_a * n_b) AS percent,
+       100.0 * wins / (n_a * n_b) < 45 OR 100.0 * wins / (n_a * n_b) > 55 AS different
+FROM n, w
+"""

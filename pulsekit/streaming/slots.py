@@ -20,7 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.plans.anomaly import ALERT_COLUMNS, SLOT_COLUMNS, anomaly_replay
+from pulsekit.plans.anomaly import ALERTS_SQL_TEMPLATE, BANDS_SQL_TEMPLATE, SLOTS_SQL_TEMPLATE, ALERT_COLUMNS, SLOT_COLUMNS, anomaly_replay
 from pulsekit.sources.schemas import SCHEMAS
 from pulsekit.sources.tables import table_path
 
@@ -159,3 +159,18 @@ def stream_anomaly_alerts(spark: SparkSession, tables_dir: str, out_dir: str | N
              .outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
     return _read_or_empty(spark, alerts_dir, ALERT_COLUMNS, _ALERT_SCHEMA)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# What the streams have emitted once their input is consumed: every slot with
+# feed rows whose end is at or before the largest event time minus 3 days.
+
+
+_EMITTED = """
+SELECT * FROM ({slots}) WHERE ts + INTERVAL 15 MINUTE <=
+  greatest((SELECT max(time) FROM feed_actions), (SELECT max(time) FROM message_actions)) - INTERVAL 3 DAY
+"""
+
+STREAM_SLOT_METRICS_SQL = _EMITTED.format(slots=SLOTS_SQL_TEMPLATE.format(where=""))
+
+STREAM_ANOMALY_ALERTS_SQL = ALERTS_SQL_TEMPLATE.format(bands=BANDS_SQL_TEMPLATE.format(slots=STREAM_SLOT_METRICS_SQL, ahead=0))
