@@ -427,3 +427,45 @@ def tune_damping_job(spark: SparkSession, tables_dir: str, min_train: int = 30,
 
 def holdout_forecast_job(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     return holdout_forecast(_inputs(spark, tables_dir)[0], cutoff)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# Each constant states, for the default parameters of the matching job, what
+# the job returns; the tests run it on DuckDB over the same tables.
+
+FORECAST_INPUTS_SQL = """
+WITH p AS (SELECT greatest((SELECT CAST(max(time) AS DATE) FROM feed_actions),
+                           (SELECT CAST(max(time) AS DATE) FROM message_actions)) + 1 AS as_of),
+     f AS (SELECT CAST(time AS DATE) AS date, CAST(count(DISTINCT user_id) AS DOUBLE) AS dau,
+                  CAST(count(*) FILTER (WHERE action = 'view') AS DOUBLE) AS views,
+                  CAST(count(*) FILTER (WHERE action = 'like') AS DOUBLE) AS likes
+           FROM feed_actions WHERE CAST(time AS DATE) < (SELECT as_of FROM p) GROUP BY 1),
+     v AS (SELECT date, series, value FROM f UNPIVOT (value FOR series IN (dau, views, likes))
+           UNION ALL
+           SELECT CAST(time AS DATE), 'messages', CAST(count(*) AS DOUBLE) FROM message_actions
+           WHERE CAST(time AS DATE) < (SELECT as_of FROM p) GROUP BY 1),
+     s AS (SELECT series, min(date) AS first FROM v GROUP BY 1),
+     g AS (SELECT series, CAST(unnest(generate_series(CAST(first AS TIMESTAMP),
+                                                      CAST((SELECT as_of FROM p) + 13 AS TIMESTAMP),
+                                                      INTERVAL 1 DAY)) AS DATE) AS date FROM s)
+SELECT g.series, g.date,
+       CASE WHEN g.date < (SELECT as_of FROM p) THEN coalesce(v.value, 0.0) END AS value,
+       CAST(g.date BETWEEN DATE '2026-10-15' AND DATE '2026-10-21' AS INTEGER) AS promo,
+       CAST(g.date = DATE '2026-10-14' AS INTEGER) AS advert,
+       CAST(g.date = DATE '2026-10-24' AS INTEGER) AS fall
+FROM g LEFT JOIN v ON v.series = g.series AND v.date = g.date
+"""
+
+BACKTEST_SPLITS_SQL = f"""
+WITH i AS (SELECT series, date FROM ({FORECAST_INPUTS_SQL}) WHERE value IS NOT NULL),
+     pos AS (SELECT series, date, row_number() OVER (PARTITION BY series ORDER BY date) AS p,
+                    count(*) OVER (PARTITION BY series) AS n FROM i),
+     k AS (SELECT DISTINCT series, n FROM pos),
+     folds AS (SELECT series, CAST(unnest(range(0, n - 14 - 30 + 1)) AS INTEGER) AS fold FROM k WHERE n >= 44)
+SELECT pos.series, w.wname AS "window", folds.fold, pos.date,
+       CASE WHEN pos.p > 30 + folds.fold THEN 'test' ELSE 'train' END AS role
+FROM pos JOIN folds USING (series)
+     CROSS JOIN (VALUES ('expanding'), ('rolling')) w(wname)
+WHERE pos.p <= 30 + folds.fold + 14
+  AND (w.wname = 'expanding' OR pos.p > folds.fold)
+"""
