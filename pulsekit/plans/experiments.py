@@ -108,18 +108,22 @@ def approx_arm_quantiles(units: DataFrame, accuracy: int = 10000) -> DataFrame:
 # --------------------------------------------------------------------------- tests on units
 
 def welch_t_test(units: DataFrame, a=1, b=2, alpha: float = 0.05) -> DataFrame:
+    """Welch t-test of user CTR between arms ``a`` and ``b`` (users with views only)."""
     return stats.welch_test(_rated(units), ARM, "ctr", a, b, alpha=alpha)
 
 
 def levene_test(units: DataFrame, a=1, b=2, alpha: float = 0.05) -> DataFrame:
+    """Median-centred Levene test of equal variance of user CTR between two arms."""
     return stats.levene_test(_rated(units), ARM, "ctr", a, b, alpha=alpha)
 
 
 def mann_whitney_test(units: DataFrame, a=1, b=2, alpha: float = 0.05) -> DataFrame:
+    """Mann-Whitney U test of user CTR between two arms (normal form, tie and continuity corrected)."""
     return stats.mann_whitney_test(_rated(units), ARM, "ctr", a, b, alpha=alpha)
 
 
 def superiority_probability(units: DataFrame, a=1, b=2) -> DataFrame:
+    """Exact chance that a user CTR of arm ``a`` beats one of arm ``b``, flagged outside 45-55%."""
     return stats.superiority_probability(_rated(units), ARM, "ctr", a, b)
 
 

@@ -262,11 +262,13 @@ def views_forecast(inputs: DataFrame, as_of, damping: float = DEFAULT_DAMPING) -
 
 
 def forecast_components(inputs: DataFrame, as_of, damping: float = DEFAULT_DAMPING) -> DataFrame:
+    """Trend, seasonal and regression parts of each series' forecast, beside the point forecast."""
     preds = explode_predictions(views_forecast_models(inputs, as_of, damping), ["series"])
     return preds.select("series", "date", "trend", "seasonal", "regression", "yhat")
 
 
 def regression_coefficients(models: DataFrame, regressors: Sequence[str] = REGRESSORS) -> DataFrame:
+    """The fitted coefficient of each event regressor, per series."""
     names = F.array(*[F.lit(r) for r in regressors])
     return models.select("series", F.inline(F.arrays_zip(names.alias("regressor"),
                                                          F.col("coefficients").alias("coefficient"))))

@@ -152,12 +152,14 @@ def median_retention(retention: DataFrame, period: int = 1) -> DataFrame:
 
 
 def best_cohort(retention: DataFrame, period: int = 3) -> DataFrame:
+    """The cohort or cohorts with the highest retention at ``period`` (all ties)."""
     at = retention.where(F.col("period") == period).select("cohort", "retention")
     best = at.agg(F.max("retention").alias("retention"))
     return at.join(F.broadcast(best), "retention", "inner").select("cohort", "retention")
 
 
 def new_customers(cohorts: DataFrame) -> DataFrame:
+    """New buying persons per month: the size of each monthly cohort."""
     return cohorts.groupBy("cohort").agg(F.count_distinct(PERSON).alias("new_customers"))
 
 
@@ -182,6 +184,7 @@ def monthly_marketplace_metrics(cohorts: DataFrame, lines: DataFrame) -> DataFra
 
 
 def repeat_purchase_split(cohorts: DataFrame) -> DataFrame:
+    """Persons with exactly one delivered order against more than one, with shares summing to 1."""
     per_person = cohorts.groupBy(PERSON).agg(F.count_distinct("order_id").alias("n"))
     totals = per_person.agg(F.count_if(F.col("n") == 1).alias("one"), F.count_if(F.col("n") > 1).alias("repeat"),
                             F.count(F.lit(1)).alias("all"))
@@ -191,6 +194,7 @@ def repeat_purchase_split(cohorts: DataFrame) -> DataFrame:
 
 
 def customer_lifetime(cohorts: DataFrame) -> DataFrame:
+    """Per person: first and last delivered purchase and the floored whole days between them."""
     return (cohorts.groupBy(PERSON).agg(F.min("order_purchase_timestamp").alias("first_purchase"),
                                         F.max("order_purchase_timestamp").alias("last_purchase"))
             .withColumn("lifetime_days", floor_days_between("first_purchase", "last_purchase")))
@@ -217,6 +221,7 @@ def order_facts(orders: DataFrame, customers: DataFrame, lines: DataFrame, since
 
 
 def order_status_counts(orders: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
+    """Orders per status purchased on or after ``since``, largest first, with shares."""
     recent = orders.where(F.col("order_purchase_timestamp") >= ts_lit(to_date_value(since)))
     counts = recent.groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
     total = counts.agg(F.sum("orders").alias("_all"))
@@ -270,6 +275,7 @@ def delivery_segments(durations: DataFrame) -> DataFrame:
 
 
 def approval_segments(durations: DataFrame) -> DataFrame:
+    """Orders and persons per approval segment: slow (a day or more to approve) or fast."""
     return approval_membership(durations).groupBy("segment").agg(
         F.count(F.lit(1)).alias("orders"), F.count_distinct(PERSON).alias("customers"))
 
@@ -308,6 +314,7 @@ def _frequency_uplift(freq: DataFrame, share_segment: str, b: DataFrame) -> Data
 
 
 def delivery_uplift(durations: DataFrame, freq: DataFrame | None = None) -> DataFrame:
+    """Repeat orders gained if late-handover persons behaved like on-time ones: round(sum share_k * b * (k-1))."""
     freq = freq if freq is not None else order_frequency(durations)
     b = (delivery_membership(durations).where(F.col("segment") == "late_handover")
          .agg(F.count_distinct(PERSON).alias("b")))
@@ -315,6 +322,7 @@ def delivery_uplift(durations: DataFrame, freq: DataFrame | None = None) -> Data
 
 
 def approval_uplift(durations: DataFrame, freq: DataFrame | None = None) -> DataFrame:
+    """Repeat orders gained if slow approvals behaved like fast ones: round(sum share_k * b * (k-1))."""
     freq = freq if freq is not None else order_frequency(durations)
     slow = freq.where(F.col("segment") == "slow_approval")
     b = slow.agg(F.min_by("customers", "k").alias("b"))

@@ -102,10 +102,12 @@ def payment_experiment_report(population: DataFrame, a: str = "A", b: str = "B",
 
 
 def student_t_test(population: DataFrame, a: str = "A", b: str = "B", alpha: float = 0.05) -> DataFrame:
+    """Pooled-variance t-test of revenue per active student between arms A and B."""
     return stats.student_test(population.where(F.col("active")), "grp", "rev", a, b, alpha=alpha)
 
 
 def proportions_z_test(population: DataFrame, a: str = "A", b: str = "B", alpha: float = 0.05) -> DataFrame:
+    """Two-proportion z-test of payment conversion among active students between arms A and B."""
     units = population.where(F.col("active")).withColumn("paid", F.col("rev") > 0)
     return stats.proportions_z_test(units, "grp", "paid", a, b, alpha=alpha)
 

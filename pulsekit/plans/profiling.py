@@ -66,6 +66,7 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def daily_metric_correlations(feed: DataFrame, as_of=None) -> DataFrame:
+    """Pearson correlation of every ordered pair of daily DAU, views, likes and CTR."""
     return correlations(daily_feed_metrics(feed, as_of), FEED_METRICS)
 
 
