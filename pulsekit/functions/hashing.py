@@ -11,14 +11,14 @@ from pyspark.sql import types as T
 from pulsekit.functions.dates import col_
 
 
-def md5_mod(text, n: int) -> Column:
-    """MD5 digest of ``text`` read as an unsigned 128-bit big-endian integer, modulo ``n``.
+def hex_mod(digest, n: int) -> Column:
+    """A 32-digit hex digest read as an unsigned 128-bit big-endian integer, modulo ``n``.
 
-    The digest does not fit a long, so its 32 hex digits are folded in four
-    8-digit pieces: ``acc = (acc * 2^32 + piece) mod n``.  Exact for any ``n``
-    below 2^31 and entirely JVM-side.
+    The digest does not fit a long, so its digits are folded in four 8-digit
+    pieces: ``acc = (acc * 2^32 + piece) mod n``.  Exact for any ``n`` below
+    2^31 and entirely JVM-side.
     """
-    digest = F.md5(col_(text))
+    digest = col_(digest)
     acc = F.lit(0).cast("long")
     for i in range(4):
         piece = F.conv(F.substring(digest, 8 * i + 1, 8), 16, 10).cast("long")
@@ -26,9 +26,23 @@ def md5_mod(text, n: int) -> Column:
     return acc.cast("int")
 
 
+def md5_mod(text, n: int) -> Column:
+    """MD5 digest of ``text`` as an unsigned 128-bit integer, modulo ``n`` (see :func:`hex_mod`)."""
+    return hex_mod(F.md5(col_(text)), n)
+
+
+def salted_digest(id_col, salt: str) -> Column:
+    """MD5 hex digest of the text ``'<id>-<salt>'`` (id in decimal)."""
+    return F.md5(F.concat(col_(id_col).cast("string"), F.lit(f"-{salt}")))
+
+
 def salted_group(id_col, salt: str, n_groups: int) -> Column:
-    """Group of an id under the text ``'<id>-<salt>'`` hashed by :func:`md5_mod`."""
-    return md5_mod(F.concat(col_(id_col).cast("string"), F.lit(f"-{salt}")), n_groups)
+    """Group of an id: :func:`salted_digest` folded modulo ``n_groups``.
+
+    For large inputs compute the digest in its own projection first and fold
+    that column with :func:`hex_mod`, so MD5 runs once per id.
+    """
+    return hex_mod(salted_digest(id_col, salt), n_groups)
 
 
 # XXH64 prime constants (published with the xxHash algorithm).

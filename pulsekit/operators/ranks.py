@@ -85,7 +85,9 @@ def prefix_sums(df: DataFrame, keys: Sequence[str], order: str, weights: Sequenc
         T.StructField(f"_local_{w}", T.DoubleType(), True) for w in weights])
     local = ranged.mapInPandas(_local_prefix(keys, weights), schema=out_schema)
 
-    totals = ranged.groupBy(_PID, *keys).agg(*[F.sum(w).cast("double").alias(f"_part_{w}") for w in weights])
+    # Totals come from the same prefix-sum output, so the range exchange
+    # below it is computed once and reused by both branches.
+    totals = local.groupBy(_PID, *keys).agg(*[F.sum(w).cast("double").alias(f"_part_{w}") for w in weights])
     by_group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     ordered = by_group.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

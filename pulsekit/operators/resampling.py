@@ -50,14 +50,15 @@ def poisson_bootstrap(units: DataFrame, arm: str, num: str, den: str, unit: str,
             .select(arm, F.col("replicate").cast("int").alias("replicate"), "ctr"))
 
 
-def index_units(units: DataFrame, arm: str, unit: str) -> DataFrame:
+def index_units(units: DataFrame, arm: str, unit: str, carry: Sequence[str] = ()) -> DataFrame:
     """Dense 0-based index of each unit within its arm, in unit order, with the arm size.
 
+    ``units`` holds one row per (arm, unit); ``carry`` columns ride along.
     Built from distributed prefix sums, not a single-partition row number.
     """
-    distinct = units.select(arm, unit).distinct().withColumn("_one", F.lit(1.0))
+    distinct = units.select(arm, unit, *carry).distinct().withColumn("_one", F.lit(1.0))
     ranked = prefix_sums(distinct, [arm], unit, ["_one"])
-    return ranked.select(arm, unit, F.col("_one_before").cast("long").alias("idx"),
+    return ranked.select(arm, unit, *carry, F.col("_one_before").cast("long").alias("idx"),
                          F.col("_one_total").cast("long").alias("arm_size"))
 
 
@@ -78,14 +79,17 @@ def draw_indices(spark, arm_sizes: dict, size: int, replicates: int, seed: int,
 
     def draw(batches):
         for pdf in batches:
-            out = []
+            reps, arm_pos, idx = [], [], []
             for r in pdf["id"].to_numpy():
                 for pos, a in enumerate(arms):
                     rng = np.random.default_rng([seed, int(r), pos])
-                    idx = rng.choice(arm_sizes[a], size=size, replace=False)
-                    out.append(pd.DataFrame({"replicate": np.int32(r), "arm": a, "idx": idx.astype(np.int64)}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
+                    idx.append(rng.choice(arm_sizes[a], size=size, replace=False))
+                    reps.append(np.full(size, r, dtype=np.int32))
+                    arm_pos.append(np.full(size, pos, dtype=np.int64))
+            if idx:
+                labels = np.array(arms, dtype=object)[np.concatenate(arm_pos)]
+                yield pd.DataFrame({"replicate": np.concatenate(reps), "arm": labels,
+                                    "idx": np.concatenate(idx).astype(np.int64)})
 
     n_parts = max(1, min(replicates, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     return spark.range(1, replicates + 1, numPartitions=n_parts).mapInPandas(draw, schema=schema)
@@ -95,15 +99,18 @@ def repeated_draws(units: DataFrame, arm: str, unit: str, value: str, size: int,
                    seed: int = 0) -> DataFrame:
     """Units drawn for each replicate: (replicate, arm, unit, value), ``size`` per arm.
 
-    Units get a dense per-arm index; drawn (arm, index) pairs are joined back
-    to the units.  The index is unique per unit, so the join has no hot key.
+    ``units`` holds one row per (arm, unit).  Units get a dense per-arm index
+    carrying their value; drawn (arm, index) pairs are joined to it.  The
+    index is unique per unit, so the join has no hot key.
     """
-    indexed = index_units(units, arm, unit)
+    from pulsekit.session import materialize
+    # Written once: it serves both the arm-size check and the draws.
+    indexed = materialize(index_units(units, arm, unit, carry=[value]))
+    # One row per arm.
     sizes = {r[0]: r[1] for r in indexed.groupBy(arm).agg(F.max("arm_size")).collect()}
     arm_type = units.schema[arm].dataType
     drawn = draw_indices(units.sparkSession, sizes, size, replicates, seed, arm_type).withColumnRenamed("arm", arm)
-    picked = drawn.join(indexed.select(arm, unit, "idx"), [arm, "idx"], "inner")
-    return picked.join(units.select(arm, unit, value), [arm, unit], "inner").select("replicate", arm, unit, value)
+    return drawn.join(indexed, [arm, "idx"], "inner").select("replicate", arm, unit, value)
 
 
 def sizes_by(units: DataFrame, keys: Sequence[str]) -> DataFrame:

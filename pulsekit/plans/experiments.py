@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.functions.hashing import salted_group, xxhash_bucket
+from pulsekit.functions.hashing import hex_mod, salted_digest, xxhash_bucket
 from pulsekit.operators import stats
 from pulsekit.operators.ranks import quantiles
 from pulsekit.operators.resampling import poisson_bootstrap as _bootstrap
 from pulsekit.operators.resampling import repeated_draws
 from pulsekit.plans.common import between_dates
+from pulsekit.session import materialize
 from pulsekit.sources.tables import read_table
 
 ARM = "exp_group"
@@ -46,10 +47,15 @@ def _rated(units: DataFrame) -> DataFrame:
 
 def hash_split_users(feed: DataFrame, salt: str = "exp_mess_1", n_groups: int = 4) -> DataFrame:
     """Every distinct feed user with a salted-MD5 group and that group's size."""
-    users = feed.select(UNIT).distinct().withColumn("grp", salted_group(UNIT, salt, n_groups))
-    sizes = users.groupBy("grp").agg(F.count(F.lit(1)).alias("group_size"))
-    # At most n_groups rows.
-    return users.join(F.broadcast(sizes), "grp", "inner").select(UNIT, "grp", "group_size")
+    users = (feed.select(UNIT).distinct()
+             .select(UNIT, salted_digest(UNIT, salt).alias("_digest"))
+             .select(UNIT, hex_mod("_digest", n_groups).alias("grp")))
+    # The size table has at most n_groups rows.  Its key is made non-nullable and
+    # the join is a left join, so the optimizer infers no not-null test of the
+    # hash that it could push below the distinct (which would hash every event).
+    sizes = users.groupBy(F.coalesce("grp", F.lit(-1)).alias("_g")).agg(F.count(F.lit(1)).alias("group_size"))
+    return (users.join(F.broadcast(sizes), F.col("grp") == F.col("_g"), "left")
+            .select(UNIT, "grp", "group_size"))
 
 
 def arm_summary(units: DataFrame) -> DataFrame:
@@ -289,7 +295,9 @@ def pairwise_group_tests_job(spark: SparkSession, tables_dir: str, start=None, e
 
 def ctr_experiment_report_job(spark: SparkSession, tables_dir: str, start=None, end=None,
                               arms=DEFAULT_ARMS, buckets: int = 50) -> DataFrame:
-    return ctr_experiment_report(_units(spark, tables_dir, start, end, arms), arms[0], arms[1], buckets=buckets)
+    """Reduce events to user units once (written to the checkpoint folder), then test every variant."""
+    units = materialize(_units(spark, tables_dir, start, end, arms))
+    return ctr_experiment_report(units, arms[0], arms[1], buckets=buckets)
 
 
 def poisson_bootstrap_job(spark: SparkSession, tables_dir: str, start=None, end=None, arms=DEFAULT_ARMS,

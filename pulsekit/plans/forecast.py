@@ -199,33 +199,35 @@ MODEL_SCHEMA = T.StructType([
 
 def fit_models(frame: DataFrame, keys: Sequence[str], damping_col: str | None = None,
                damping: float = DEFAULT_DAMPING, regressors: Sequence[str] = REGRESSORS) -> DataFrame:
-    """One fitted-model row per group of ``keys``.
+    """One fitted-model row per group of ``keys`` (and ``damping_col`` when given).
 
     ``frame`` has ``keys``, ``date``, ``value``, the regressor flags and
     ``is_train``; rows with ``is_train`` and a value are fitted, the others
     are predicted (they must be the days following the training days).
+
+    Tasks are keyed by the first key (the series) and the damping value;
+    each task fits all of that series' remaining key groups (such as
+    backtest folds) in turn, which keeps per-task overhead low while the
+    fits still spread over series and grid values.
     """
     keys = list(keys)
+    outer = keys[:1] + ([damping_col] if damping_col else [])
+    inner = keys[1:]
     group_keys = keys + ([damping_col] if damping_col else [])
     key_fields = [frame.schema[k] for k in group_keys]
     schema = T.StructType(key_fields + [f for f in MODEL_SCHEMA.fields if f.name != "damping" or not damping_col])
+    names = [f.name for f in schema.fields]
     regs = list(regressors)
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        train = pdf[pdf["is_train"] & pdf["value"].notna()]
-        future = pdf[~pdf["is_train"]]
-        d = float(pdf[damping_col].iloc[0]) if damping_col else damping
-        key_vals = {k: pdf[k].iloc[0] for k in group_keys}
+    def fit_one(dates, values, is_train, weekday, flags, key_vals: dict, d: float) -> dict | None:
+        train = is_train & ~np.isnan(values)
+        future = ~is_train
+        if train.sum() < 2:
+            return None
         seed = int(hashlib.md5(repr(sorted((k, str(v)) for k, v in key_vals.items())).encode()).hexdigest()[:8], 16)
-        if len(train) < 2:
-            return pd.DataFrame(columns=[f.name for f in schema.fields])
-        dow = pd.to_datetime(train["date"]).dt.weekday.to_numpy()
-        fdow = pd.to_datetime(future["date"]).dt.weekday.to_numpy()
-        res = fit_predict(train["value"].to_numpy(float), dow, train[regs].to_numpy(float), fdow,
-                          future[regs].to_numpy(float).reshape(len(future), len(regs)), d, seed)
+        res = fit_predict(values[train], weekday[train], flags[train], weekday[future], flags[future], d, seed)
         row = dict(key_vals)
-        row.update({"n_train": len(train), "dates": list(future["date"])})
+        row.update({"n_train": int(train.sum()), "dates": list(dates[future])})
         if not damping_col:
             row["damping"] = d
         for name in ("alpha", "beta", "gamma", "sigma", "global_intercept", "global_slope", "coefficients",
@@ -233,10 +235,42 @@ def fit_models(frame: DataFrame, keys: Sequence[str], damping_col: str | None =
             row[name] = res[name]
         for name in ("yhat", "lower", "upper", "trend", "seasonal", "regression"):
             row[name] = [float(v) for v in res[name]]
-        return pd.DataFrame([row])[[f.name for f in schema.fields]]
+        return row
 
-    cols = group_keys + ["date", "value", "is_train", *regs]
-    return frame.select(*cols).groupBy(*group_keys).applyInPandas(fit, schema=schema)
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        base = {k: pdf[k].iloc[0] for k in outer}
+        d = float(pdf[damping_col].iloc[0]) if damping_col else damping
+        # Sort once by the inner keys and date, then fit each contiguous block.
+        pdf = pdf.sort_values(inner + ["date"], kind="stable").reset_index(drop=True)
+        dates = pdf["date"].to_numpy()
+        values = pdf["value"].to_numpy(float)
+        is_train = pdf["is_train"].to_numpy(bool)
+        weekday = pd.to_datetime(pdf["date"]).dt.weekday.to_numpy()
+        flags = pdf[regs].to_numpy(float).reshape(len(pdf), len(regs))
+        if inner:
+            key_arr = pdf[inner].to_numpy()
+            change = np.ones(len(pdf), dtype=bool)
+            change[1:] = (key_arr[1:] != key_arr[:-1]).any(axis=1)
+            starts = np.flatnonzero(change)
+        else:
+            starts = np.array([0])
+        bounds = list(starts) + [len(pdf)]
+        rows = []
+        for lo, hi in zip(bounds[:-1], bounds[1:]):
+            key_vals = dict(base, **{k: pdf[k].iloc[lo] for k in inner})
+            row = fit_one(dates[lo:hi], values[lo:hi], is_train[lo:hi], weekday[lo:hi], flags[lo:hi], key_vals, d)
+            if row is not None:
+                rows.append(row)
+        return pd.DataFrame(rows, columns=names)
+
+    cols = list(dict.fromkeys(group_keys + ["date", "value", "is_train", *regs]))
+    # Fits are heavy on CPU and light on data: an explicit hash partitioning
+    # keeps one task per group slot instead of letting the adaptive planner
+    # coalesce the few megabytes of input into a single task.
+    spark = frame.sparkSession
+    slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return (frame.select(*cols).repartition(slots, *outer)
+            .groupBy(*outer).applyInPandas(fit, schema=schema))
 
 
 def explode_predictions(models: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -382,9 +416,11 @@ def holdout_forecast(inputs: DataFrame, cutoff=DEFAULT_CUTOFF, damping: float =
 # --------------------------------------------------------------------------- jobs
 
 def _inputs(spark, tables_dir, as_of=None, periods=14):
+    """The daily series, written once: every fit, split and score of a job reads the same small table."""
+    from pulsekit.session import materialize
     feed, messages = read_table(spark, tables_dir, "feed_actions"), read_table(spark, tables_dir, "message_actions")
     as_of = to_date_value(as_of) or day_after_last((feed, "time"), (messages, "time"))
-    return forecast_inputs(feed, messages, as_of, periods), as_of
+    return materialize(forecast_inputs(feed, messages, as_of, periods)), as_of
 
 
 def forecast_inputs_job(spark: SparkSession, tables_dir: str, as_of=None, periods: int = 14) -> DataFrame:

@@ -57,3 +57,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A folder under the checkpoint location for a job's own tables."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def materialize(df):
+    """Write ``df`` as a Parquet table under the checkpoint folder and continue from it.
+
+    Used where one reduced table (such as per-user experiment units) feeds
+    several branches of a job: the events are scanned and reduced once, and
+    lineage is cut so a lost executor does not replay the whole reduction.
+    Reading the written files back also gives the planner their real size,
+    so a small result can be broadcast by the size check and a large one is
+    shuffled.
+    """
+    import uuid
+    path = work_dir(df.sparkSession, f"materialized/{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
