@@ -112,6 +112,3 @@ def repeated_draws(units: DataFrame, arm: str, unit: str, value: str, size: int,
     drawn = draw_indices(units.sparkSession, sizes, size, replicates, seed, arm_type).withColumnRenamed("arm", arm)
     return drawn.join(indexed, [arm, "idx"], "inner").select("replicate", arm, unit, value)
 
-
-def sizes_by(units: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return units.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))

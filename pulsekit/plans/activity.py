@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pulsekit.functions.dates import event_date, week_start
 from pulsekit.functions.formatting import fixed, signed_percent
 from pulsekit.plans.common import (before, between_dates, date_lit, day_after_last, first_date,
-                                   last_date, stack, to_date_value)
+                                   last_date, to_date_value)
 from pulsekit.sources.tables import read_table
 
 APP_METRICS = ["messages", "senders", "receivers", "dau", "views", "likes", "ctr"]
@@ -190,6 +190,13 @@ def weekly_audience_flow(feed: DataFrame, since=None, as_of=None) -> DataFrame:
             .where(F.col("users") != 0))
 
 
+def weekly_audience_matrix(flow: DataFrame) -> DataFrame:
+    """The audience flow pivoted for display: one row per week with new, retained and gone columns (0 if absent)."""
+    wide = flow.groupBy("week").pivot("status", ["new", "retained", "gone"]).agg(F.sum("users"))
+    return wide.select("week", *[F.coalesce(F.col(s), F.lit(0)).cast("long").alias(s)
+                                 for s in ("new", "retained", "gone")])
+
+
 def approx_weekly_audience(feed: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct feed users per (week, os) and per week.
 
@@ -322,21 +329,38 @@ def daily_feed_metrics_job(spark: SparkSession, tables_dir: str, as_of=None) ->
     return daily_feed_metrics(feed, as_of)
 
 
-def weekly_feed_report_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Report for ``as_of`` (default: the day after the last feed row)."""
+def weekly_feed_report_job(spark: SparkSession, tables_dir: str, as_of=None, out_path: str | None = None) -> DataFrame:
+    """Report for ``as_of`` (default: the day after the last feed row); the digest is written as a text file."""
+    from pulsekit.session import work_dir
+    from pulsekit.sources.files import sink_text
     feed, _ = _tables(spark, tables_dir)
-    as_of = as_of or day_after_last((feed, "time"))
-    return weekly_feed_report(feed, as_of)
+    as_of = to_date_value(as_of) or day_after_last((feed, "time"))
+    report = weekly_feed_report(feed, as_of)
+    sink_text(report.where(F.col("message").isNotNull()), "message",
+              out_path or work_dir(spark, f"reports/weekly_feed/{as_of:%Y%m%d}"))
+    return report
 
 
 def daily_app_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_app_metrics(*_tables(spark, tables_dir))
 
 
-def app_daily_report_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def app_daily_report_job(spark: SparkSession, tables_dir: str, as_of=None, out_path: str | None = None) -> DataFrame:
+    """Yesterday's day-over-day changes; the digest text is written as a report file."""
+    from pulsekit.session import work_dir
+    from pulsekit.sources.files import sink_text
     feed, messages = _tables(spark, tables_dir)
-    as_of = as_of or day_after_last((feed, "time"), (messages, "time"))
-    return app_daily_report(feed, messages, as_of)
+    as_of = to_date_value(as_of) or day_after_last((feed, "time"), (messages, "time"))
+    report = app_daily_report(feed, messages, as_of)
+    sink_text(app_daily_digest(report), "message", out_path or work_dir(spark, f"reports/app_daily/{as_of:%Y%m%d}"))
+    return report
+
+
+def app_daily_digest_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The day-over-day report as one text message (report_date, message)."""
+    feed, messages = _tables(spark, tables_dir)
+    as_of = to_date_value(as_of) or day_after_last((feed, "time"), (messages, "time"))
+    return app_daily_digest(app_daily_report(feed, messages, as_of))
 
 
 def app_week_over_week_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -351,6 +375,12 @@ def weekly_audience_flow_job(spark: SparkSession, tables_dir: str, since=None, a
     return weekly_audience_flow(feed, since, as_of)
 
 
+def weekly_audience_matrix_job(spark: SparkSession, tables_dir: str, since=None, as_of=None) -> DataFrame:
+    feed, _ = _tables(spark, tables_dir)
+    as_of = as_of or day_after_last((feed, "time"))
+    return weekly_audience_matrix(weekly_audience_flow(feed, since, as_of))
+
+
 def approx_weekly_audience_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed, _ = _tables(spark, tables_dir)
     return approx_weekly_audience(feed)
@@ -512,3 +542,10 @@ WITH a AS (SELECT * FROM ({USER_DAILY_ACTIVITY_SQL})
                                        (SELECT CAST(max(time) AS DATE) FROM message_actions)))
 {_SLICES_FROM_ACTIVITY}
 """
+
+WEEKLY_AUDIENCE_MATRIX_SQL = f"""
+SELECT week, coalesce(sum(users) FILTER (WHERE status = 'new'), 0) AS new,
+       coalesce(sum(users) FILTER (WHERE status = 'retained'), 0) AS retained,
+       coalesce(sum(users) FILTER (WHERE status = 'gone'), 0) AS gone
+FROM ({WEEKLY_AUDIENCE_FLOW_SQL}) GROUP BY week
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pulsekit.functions.hashing import hex_mod, salted_digest, xxhash_bucket
 from pulsekit.operators import stats
 from pulsekit.operators.ranks import quantiles
+from pulsekit.operators.reshape import histogram
 from pulsekit.operators.resampling import poisson_bootstrap as _bootstrap
 from pulsekit.operators.resampling import repeated_draws
 from pulsekit.plans.common import between_dates
@@ -89,19 +90,8 @@ def bucket_metrics(units: DataFrame, buckets: int = 50) -> DataFrame:
 
 def ctr_histogram(units: DataFrame, bins: int = 30) -> DataFrame:
     """User CTR counts in ``bins`` equal-width bins spanning both arms, every bin listed."""
-    rated = _rated(units)
-    rng = rated.agg(F.min("ctr").alias("lo"), F.max("ctr").alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / F.lit(bins)
-    b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-        F.least(F.floor((F.col("ctr") - F.col("lo")) / width) + 1, F.lit(bins))).cast("int")
-    # The range is one row.
-    counts = rated.crossJoin(F.broadcast(rng)).groupBy(ARM, b.alias("bin")).agg(F.count(F.lit(1)).alias("users"))
-    arms = rated.select(ARM).distinct()
-    grid = arms.crossJoin(units.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")))
-    return (grid.crossJoin(F.broadcast(rng)).join(counts, [ARM, "bin"], "left")
-            .select(ARM, "bin", (F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
-                    (F.col("lo") + F.col("bin") * width).alias("upper"),
-                    F.coalesce(F.col("users"), F.lit(0)).cast("long").alias("users")))
+    h = histogram(_rated(units), "ctr", bins, by=[ARM])
+    return h.select(ARM, "bin", "lower", "upper", F.col("count").alias("users"))
 
 
 def approx_arm_quantiles(units: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsekit.plans.activity import feed_daily
-from pulsekit.plans.common import date_lit, day_after_last, last_date, to_date_value
+from pulsekit.plans.common import date_lit, day_after_last, to_date_value
 from pulsekit.functions.dates import event_date
 from pulsekit.sources.tables import read_table
 
@@ -46,7 +46,6 @@ DEFAULT_EVENTS = {
     "fall": ("2026-10-24", "2026-10-24"),
 }
 REGRESSORS = list(DEFAULT_EVENTS)
-SERIES = ["dau", "views", "likes", "messages"]
 SEASON = 7
 DEFAULT_DAMPING = 0.8
 DEFAULT_CUTOFF = dt.date(2026, 11, 17)

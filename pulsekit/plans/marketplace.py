@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pulsekit.functions.dates import floor_days_between, month_start
 from pulsekit.operators.ranks import quantiles
+from pulsekit.operators.reshape import rows_at_max, value_counts
 from pulsekit.plans.common import ts_lit, to_date_value
 from pulsekit.sources.tables import read_table
 
@@ -154,8 +155,7 @@ def median_retention(retention: DataFrame, period: int = 1) -> DataFrame:
 def best_cohort(retention: DataFrame, period: int = 3) -> DataFrame:
     """The cohort or cohorts with the highest retention at ``period`` (all ties)."""
     at = retention.where(F.col("period") == period).select("cohort", "retention")
-    best = at.agg(F.max("retention").alias("retention"))
-    return at.join(F.broadcast(best), "retention", "inner").select("cohort", "retention")
+    return rows_at_max(at, "retention").select("cohort", "retention")
 
 
 def new_customers(cohorts: DataFrame) -> DataFrame:
@@ -223,11 +223,8 @@ def order_facts(orders: DataFrame, customers: DataFrame, lines: DataFrame, since
 def order_status_counts(orders: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
     """Orders per status purchased on or after ``since``, largest first, with shares."""
     recent = orders.where(F.col("order_purchase_timestamp") >= ts_lit(to_date_value(since)))
-    counts = recent.groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
-    total = counts.agg(F.sum("orders").alias("_all"))
-    return (counts.crossJoin(F.broadcast(total))
-            .select("order_status", "orders", (F.col("orders") / F.col("_all")).alias("share"))
-            .orderBy(F.desc("orders"), "order_status"))
+    return value_counts(recent, "order_status").select(
+        "order_status", F.col("count").alias("orders"), "share")
 
 
 def order_durations(facts: DataFrame) -> DataFrame:
@@ -465,7 +462,10 @@ def approval_uplift_job(spark: SparkSession, tables_dir: str, since=DEFAULT_SINC
 
 
 def hypothesis_ice_ranking_job(spark: SparkSession, tables_dir: str, since=DEFAULT_SINCE) -> DataFrame:
-    return hypothesis_ice_ranking(_facts(spark, tables_dir, since), cohort_retention(_cohorts(spark, tables_dir)))
+    """All three sizings from one written set of order facts, then ICE scores and ranks."""
+    from pulsekit.session import materialize
+    facts = materialize(_facts(spark, tables_dir, since))
+    return hypothesis_ice_ranking(facts, cohort_retention(_cohorts(spark, tables_dir)))
 
 
 # --------------------------------------------------------------------------- reference SQL

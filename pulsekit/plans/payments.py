@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from pulsekit.operators import stats
 from pulsekit.plans.common import date_lit, to_date_value
-from pulsekit.sources.schemas import SCHEMAS
 from pulsekit.sources.tables import read_table
 
 PAY_EXPERIMENT = "pay_2609"
@@ -200,13 +199,22 @@ def _pay(spark, tables_dir):
             read_table(spark, tables_dir, "student_checks"))
 
 
-def experiment_population_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Build and write the unit table, then read it back."""
+def conflicting_assignments(groups: DataFrame, experiment: str = PAY_EXPERIMENT) -> DataFrame:
+    """Students whose assignment rows name two different arms, with the arms they name."""
+    per_student = assignments(groups, experiment).groupBy("student_id").agg(
+        F.array_sort(F.collect_set("grp")).alias("arms"))
+    return per_student.where(F.size("arms") > 1)
+
+
+def experiment_population_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write the unit table (and the quarantined arm conflicts), then read the unit table back."""
+    import os
     from pulsekit.session import work_dir
-    pop = experiment_population(*_pay(spark, tables_dir))
-    out_path = out_path or work_dir(spark, "payments/population")
-    pop.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    groups, active, checks = _pay(spark, tables_dir)
+    out_dir = out_dir or work_dir(spark, "payments")
+    conflicting_assignments(groups).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    experiment_population(groups, active, checks).write.mode("overwrite").parquet(os.path.join(out_dir, "units"))
+    return spark.read.parquet(os.path.join(out_dir, "units"))
 
 
 def inactive_payer_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:

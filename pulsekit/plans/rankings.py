@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulsekit.operators.reshape import rows_at_max
 from pulsekit.sources.schemas import SCHEMAS
 from pulsekit.sources.tables import read_table
 
@@ -39,9 +40,7 @@ def top_domain_zones(domains: DataFrame, k: int = 10) -> DataFrame:
 def longest_domains(domains: DataFrame) -> DataFrame:
     """Every list row whose name has the greatest length (all ties, repeats included)."""
     with_len = domains.select("rank", "domain", F.length("domain").alias("length"))
-    longest = with_len.agg(F.max("length").alias("length"))
-    # One row: broadcasting it is bounded by construction.
-    return with_len.join(F.broadcast(longest), "length", "inner").select("rank", "domain", "length")
+    return rows_at_max(with_len, "length").select("rank", "domain", "length")
 
 
 def domain_rank_search(domains: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
