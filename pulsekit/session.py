@@ -37,9 +37,10 @@ def build_session(master: str = "local[*]", app: str = "pulsekit",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    (local runs and tests) is a fresh folder made and registered, so a cluster
-    job never falls back to a machine-local path it did not ask for.
+    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset on
+    a local master (local runs and tests) is a fresh folder made and
+    registered; on a cluster an unset setting is an error, never a silent
+    machine-local path.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -48,6 +49,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster; "
+                         "jobs write their reduced tables and stream state there")
     local = tempfile.mkdtemp(prefix="pulsekit-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsekit.sources.schemas import SCHEMAS
 
 
 def table_path(base_dir: str, name: str) -> str:
-    """Path of table ``name`` under ``base_dir`` (one Parquet dataset per table)."""
-    return os.path.join(base_dir, f"{name}.parquet")
+    """Path of table ``name`` under ``base_dir`` (one Parquet dataset, file or folder, per table)."""
+    return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -29,9 +29,8 @@ SLOT = "15 minutes"
 
 
 def stream_path(tables_dir: str, name: str) -> str:
-    """What a file stream watches: the table's folder, or a pattern matching a single-file table."""
-    path = table_path(tables_dir, name)
-    return path if os.path.isdir(path) else path + "*"
+    """What a file stream watches: a one-name glob, which matches a folder dataset or a single file alike."""
+    return table_path(tables_dir, "{" + name) + "}"
 
 
 def event_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
@@ -104,9 +103,12 @@ def run_slot_stream(spark: SparkSession, tables_dir: str, out_dir: str, approx:
 
 
 def _read_or_empty(spark: SparkSession, path: str, columns: list[str], schema: str) -> DataFrame:
-    if os.path.exists(path) and any(not n.startswith(("_", ".")) for n in os.listdir(path)):
+    """The stream's output table, or an empty one when no slot has been emitted yet."""
+    from pyspark.errors import AnalysisException
+    try:
         return spark.read.parquet(path).select(*columns)
-    return spark.createDataFrame([], schema)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 _SLOT_SCHEMA = ("ts timestamp_ntz, users_feed long, views long, likes long, ctr double, users_message long, "
