@@ -53,23 +53,8 @@ def tagged_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return f.unionByName(m)
 
 
-def _distinct_users(kind: str, approx: bool) -> F.Column:
-    users = F.when(F.col("kind") == kind, F.col("user_id"))
-    if approx:
-        # A mergeable HLL sketch: exact while small, bounded state when large.
-        return F.hll_sketch_estimate(F.hll_sketch_agg(users, 12)).cast("long")
-    return F.size(F.collect_set(users)).cast("long")
-
-
-def slot_stream(events: DataFrame, lateness: str = LATENESS, approx: bool = False) -> DataFrame:
-    """Closed 15-minute slots with feed rows, in ``slot_metrics`` columns."""
-    agg = (events.withWatermark("event_ts", lateness)
-           .groupBy(F.window("event_ts", SLOT).alias("w"))
-           .agg(_distinct_users("feed", approx).alias("users_feed"),
-                F.sum("is_view").cast("long").alias("views"), F.sum("is_like").cast("long").alias("likes"),
-                F.count_if(F.col("kind") == "feed").alias("_feed_rows"),
-                _distinct_users("message", approx).alias("users_message"),
-                F.count_if(F.col("kind") == "message").alias("messages_sent")))
+def _slot_columns(agg: DataFrame) -> DataFrame:
+    """Slots with feed rows, in ``slot_metrics`` columns."""
     with_ts = agg.where(F.col("_feed_rows") > 0).select(
         F.col("w.start").cast("timestamp_ntz").alias("ts"), "users_feed", "views", "likes", "users_message",
         "messages_sent")
@@ -79,6 +64,41 @@ def slot_stream(events: DataFrame, lateness: str = LATENESS, approx: bool = Fals
                           F.date_format("ts", "HH:mm").alias("hm"))
 
 
+def slot_stream(events: DataFrame, lateness: str = LATENESS, approx: bool = False) -> DataFrame:
+    """Closed 15-minute slots with feed rows, in ``slot_metrics`` columns.
+
+    Exact distinct users come from two chained event-time aggregations: the
+    first keys on (slot, kind, user), so a busy slot's users are spread over
+    all shuffle partitions and its state is one small row per user; the
+    second folds those rows into per-slot counters.  Neither holds a slot's
+    user set in one row.  With ``approx`` one aggregation merges HLL sketches
+    instead, whose state is a few kilobytes per slot.
+    """
+    marked = events.withWatermark("event_ts", lateness)
+    is_feed, is_message = F.col("kind") == "feed", F.col("kind") == "message"
+    if approx:
+        def users(cond):
+            return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(cond, F.col("user_id")), 12)).cast("long")
+        agg = (marked.groupBy(F.window("event_ts", SLOT).alias("w"))
+               .agg(users(is_feed).alias("users_feed"),
+                    F.sum("is_view").cast("long").alias("views"), F.sum("is_like").cast("long").alias("likes"),
+                    F.count_if(is_feed).alias("_feed_rows"),
+                    users(is_message).alias("users_message"),
+                    F.count_if(is_message).alias("messages_sent")))
+        return _slot_columns(agg)
+    per_user = (marked.groupBy(F.window("event_ts", SLOT).alias("w"), "kind", "user_id")
+                .agg(F.sum("is_view").cast("long").alias("views"), F.sum("is_like").cast("long").alias("likes"),
+                     F.count(F.lit(1)).alias("rows")))
+    # Each input row is one (slot, kind, user); NULL users are not counted as users.
+    agg = (per_user.groupBy(F.window(F.window_time("w"), SLOT).alias("w"))
+           .agg(F.count(F.when(is_feed, F.col("user_id"))).alias("users_feed"),
+                F.sum("views").cast("long").alias("views"), F.sum("likes").cast("long").alias("likes"),
+                F.sum(F.when(is_feed, F.col("rows"))).alias("_feed_rows"),
+                F.count(F.when(is_message, F.col("user_id"))).alias("users_message"),
+                F.coalesce(F.sum(F.when(is_message, F.col("rows"))), F.lit(0)).cast("long").alias("messages_sent")))
+    return _slot_columns(agg)
+
+
 def _run_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     from pulsekit.session import work_dir
     tag = hashlib.md5(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
