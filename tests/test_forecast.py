@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from pulsekit.plans import forecast as FC
@@ -44,3 +45,97 @@ def test_splits_do_not_leak(spark):
     assert joined.where("h != 14").count() == 0
     rolling = splits.where("window = 'rolling' and role = 'train'").groupBy("fold").count()
     assert rolling.where("count != 30").count() == 0
+
+
+def event_frame(spark, days=120, horizon=14, effect=150.0):
+    """A made-up series with a planted promo effect on every fourth pair of days."""
+    start = dt.date(2026, 6, 1)
+    rng = np.random.default_rng(1)
+    rows = []
+    for i in range(days + horizon):
+        d = start + dt.timedelta(days=i)
+        promo = int(i % 8 < 2)
+        value = 500 + 2 * i + 40 * (d.weekday() >= 5) + effect * promo + rng.normal(0, 3)
+        rows.append(("s", d, float(value) if i < days else None, promo, 0, 0))
+    frame = spark.createDataFrame(rows, "series string, date date, value double, promo int, advert int, fall int")
+    return frame, start + dt.timedelta(days=days)
+
+
+def test_components_add_up_and_event_effect_is_recovered(spark):
+    frame, as_of = event_frame(spark)
+    parts = FC.forecast_components(frame, as_of).collect()
+    assert len(parts) == 14
+    for r in parts:
+        assert abs(r.trend + r.seasonal + r.regression - r.yhat) < 1e-6 * max(1.0, abs(r.yhat))
+    coefs = {r.regressor: r.coefficient
+             for r in FC.regression_coefficients(FC.views_forecast_models(frame, as_of)).collect()}
+    assert set(coefs) == set(FC.REGRESSORS)
+    assert 0.85 * 150 < coefs["promo"] < 1.1 * 150
+    assert abs(coefs["advert"]) < 1e-6 and abs(coefs["fall"]) < 1e-6
+
+
+def smape(y, p):
+    keep = ~((y == 0) & (p == 0))
+    return float(np.mean(2 * np.abs(p - y)[keep] / (np.abs(p) + np.abs(y))[keep]))
+
+
+def test_backtest_scores_match_a_direct_computation(spark):
+    frame, _ = series_frame(spark, days=60)
+    inputs = frame.drop("truth")
+    splits = FC.backtest_splits(inputs, min_train=30, step=1, horizon=14)
+    preds = FC.backtest_predictions(inputs, splits).toPandas()
+    got = {(r.series, r.window): r for r in FC.forecast_backtest(inputs, min_train=30, horizon=14).collect()}
+    values = inputs.where("value IS NOT NULL").toPandas().sort_values("date")
+    for window in ("expanding", "rolling"):
+        sub = preds[preds["window"] == window]
+        y, p = sub["y"].to_numpy(), sub["p"].to_numpy()
+        r = got[("s", window)]
+        assert r.folds == 60 - 30 - 14 + 1
+        assert abs(r.smape - smape(y, p)) < 1e-9
+        assert abs(r.wmape - np.abs(p - y).sum() / np.abs(y).sum()) < 1e-9
+        assert abs(r.mae - np.abs(p - y).mean()) < 1e-6
+        assert abs(r.mse - ((p - y) ** 2).mean()) < 1e-3
+        train = splits.where(f"window = '{window}' AND role = 'train'").toPandas()
+        scales = []
+        for _, dates in train.groupby("fold")["date"]:
+            v = values[values["date"].isin(set(dates))]["value"].to_numpy()
+            scales.append(np.mean(np.diff(v) ** 2))
+        assert abs(r.rmsse - np.sqrt(((p - y) ** 2).mean() / np.mean(scales))) < 1e-6
+
+    # One fold refitted directly with the kernel gives the same point forecasts.
+    fold = splits.where("window = 'expanding' AND fold = 3").toPandas()
+    train_dates = set(fold[fold["role"] == "train"]["date"])
+    test_dates = sorted(fold[fold["role"] == "test"]["date"])
+    tr = values[values["date"].isin(train_dates)]
+    dow = pd.to_datetime(tr["date"]).dt.weekday.to_numpy()
+    fdow = pd.to_datetime(pd.Series(test_dates)).dt.weekday.to_numpy()
+    direct = FC.fit_predict(tr["value"].to_numpy(float), dow, np.zeros((len(tr), 3)), fdow,
+                            np.zeros((len(test_dates), 3)), FC.DEFAULT_DAMPING, seed=0)
+    spark_fold = preds[(preds["window"] == "expanding") & (preds["fold"] == 3)].sort_values("date")
+    assert list(spark_fold["date"]) == test_dates
+    assert np.allclose(spark_fold["p"].to_numpy(), direct["yhat"], rtol=1e-9)
+
+
+def test_tuning_marks_the_lowest_error_and_agrees_with_the_backtest(spark):
+    frame, _ = series_frame(spark, days=60)
+    inputs = frame.drop("truth")
+    tuned = FC.tune_damping(inputs, grid=[0.2, 0.8], min_train=30, horizon=14).collect()
+    assert len(tuned) == 2 and sum(r.best for r in tuned) == 1
+    best = [r for r in tuned if r.best][0]
+    assert best.smape == min(r.smape for r in tuned)
+    at_default = [r for r in tuned if r.damping == 0.8][0]
+    backtest = [r for r in FC.forecast_backtest(inputs, min_train=30, horizon=14, damping=0.8).collect()
+                if r.window == "expanding"][0]
+    assert at_default.folds == backtest.folds and abs(at_default.smape - backtest.smape) < 1e-9
+
+
+def test_holdout_covers_every_later_known_day(spark):
+    frame, _ = series_frame(spark, days=60)
+    inputs = frame.drop("truth")
+    cutoff = dt.date(2026, 7, 15)
+    out = FC.holdout_forecast(inputs, cutoff=cutoff).toPandas().sort_values("date")
+    known = inputs.where("value IS NOT NULL").toPandas().sort_values("date")
+    later = known[known["date"] >= cutoff]
+    assert list(out["date"]) == list(later["date"])
+    assert np.allclose(out["actual"].to_numpy(), later["value"].to_numpy())
+    assert (out["lower"] <= out["yhat"]).all() and (out["yhat"] <= out["upper"]).all()
