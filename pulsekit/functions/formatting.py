@@ -9,14 +9,19 @@ from pulsekit.functions.dates import col_
 
 
 def fixed(c, places: int = 2) -> Column:
-    """Half-even rounding first, then fixed decimals (format_string alone rounds half up)."""
-    return F.format_string(f"%.{places}f", F.bround(col_(c).cast("double"), places))
+    """Half-even rounding first, then fixed decimals (format_string alone rounds half up); NULL stays NULL.
+
+    ``format_string`` would print a NULL argument as the word null cut to the
+    precision, so NULL is tested first.
+    """
+    v = F.bround(col_(c).cast("double"), places)
+    return F.when(v.isNotNull(), F.format_string(f"%.{places}f", v))
 
 
 def signed_percent(c, places: int = 2) -> Column:
     """'+12.50%' / '-3.00%', or 'no data' for NULL."""
     v = F.bround(col_(c).cast("double"), places)
-    return F.coalesce(F.format_string(f"%+.{places}f%%", v), F.lit("no data"))
+    return F.when(v.isNotNull(), F.format_string(f"%+.{places}f%%", v)).otherwise(F.lit("no data"))
 
 
 def hh_mm(ts) -> Column:

@@ -79,3 +79,37 @@ def test_day_over_day_without_previous_day(spark):
     assert len(rows) == 7
     assert rows["views"].current == 1.0 and rows["views"].previous is None and rows["views"].change_pct is None
     assert rows["messages"].current == 0.0
+
+
+def two_days(spark):
+    y, p = T0, T0 - dt.timedelta(days=1)
+    later = T0 + dt.timedelta(days=1)
+    f = feed(spark, [(1, "view", y), (1, "like", y), (2, "view", y), (3, "view", y),
+                     (1, "view", p), (2, "view", p), (9, "view", later)])
+    m = messages(spark, [(1, 2, y, "iOS"), (1, 3, y, "iOS"), (2, 1, y, "iOS"), (1, 2, p, "iOS"),
+                         (9, 9, later, "iOS")])
+    return f, m
+
+
+def test_app_daily_digest_text(spark):
+    f, m = two_days(spark)
+    report = activity.app_daily_report(f, m, dt.date(2026, 10, 6))
+    rows = activity.app_daily_digest(report).collect()
+    assert len(rows) == 1 and rows[0].report_date == dt.date(2026, 10, 5)
+    assert rows[0].message == "\n".join([
+        "messages: 3.00 (+200.00%)",
+        "senders: 2.00 (+100.00%)",
+        "receivers: 3.00 (+200.00%)",
+        "dau: 3.00 (+50.00%)",
+        "views: 3.00 (+50.00%)",
+        "likes: 1.00 (no data)",
+        "ctr: 0.33 (no data)",
+    ])
+
+
+def test_weekly_feed_report_digest_on_latest_day_only(spark):
+    f, _ = two_days(spark)
+    rows = {r.event_date: r for r in activity.weekly_feed_report(f, dt.date(2026, 10, 6)).collect()}
+    assert set(rows) == {dt.date(2026, 10, 4), dt.date(2026, 10, 5)}
+    assert rows[dt.date(2026, 10, 4)].message is None
+    assert rows[dt.date(2026, 10, 5)].message == "Feed report for 2026-10-05\nDAU: 3\nViews: 3\nLikes: 1\nCTR: 0.333"

@@ -50,3 +50,17 @@ def test_stream_matches_batch_and_restarts_cleanly(spark, scratch):
     replay = anomaly.anomaly_replay(again)
     assert alerts.exceptAll(replay).count() == 0 and replay.exceptAll(alerts).count() == 0
     assert slots.stream_anomaly_alerts(spark, tables, alerts_dir).count() == alerts.count()
+
+
+def test_sketch_stream_counts_are_close_to_exact(spark, scratch):
+    tables = os.path.join(scratch, "tables")
+    write_tables(spark, tables)
+    exact = {r.ts: r for r in slots.stream_slot_metrics(spark, tables, os.path.join(scratch, "exact")).collect()}
+    approx = {r.ts: r for r in
+              slots.stream_slot_metrics_approx(spark, tables, os.path.join(scratch, "approx")).collect()}
+    assert set(approx) == set(exact) and exact
+    for ts, e in exact.items():
+        a = approx[ts]
+        assert (a.views, a.likes, a.messages_sent) == (e.views, e.likes, e.messages_sent)
+        assert abs(a.users_feed - e.users_feed) <= max(1, 0.02 * e.users_feed)
+        assert abs(a.users_message - e.users_message) <= max(1, 0.02 * e.users_message)
