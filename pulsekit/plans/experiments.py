@@ -165,8 +165,13 @@ def ctr_variants(units: DataFrame, alpha: float = 5.0, buckets: int = 50) -> Dat
 def ctr_experiment_report(units: DataFrame, a=1, b=2, alpha: float = 0.05, smoothing: float = 5.0,
                           buckets: int = 50) -> DataFrame:
     """Levene, Welch and Mann-Whitney on raw, smoothed and bucketed CTR, each test run once over all variants."""
-    v = ctr_variants(units, smoothing, buckets)
+    return ctr_variant_tests(ctr_variants(units, smoothing, buckets), a, b, alpha)
+
+
+def ctr_variant_tests(variants: DataFrame, a=1, b=2, alpha: float = 0.05) -> DataFrame:
+    """The three tests over a stacked (variant, exp_group, value) table, one row per (variant, test)."""
     cols = ["variant", "test", "n_a", "n_b", "statistic", "df", "p_value", "significant"]
+    v = variants
     lev = stats.levene_test(v, ARM, "value", a, b, by=["variant"], alpha=alpha).withColumn("test", F.lit("levene"))
     wel = stats.welch_test(v, ARM, "value", a, b, by=["variant"], alpha=alpha).withColumn("test", F.lit("welch"))
     mw = stats.mann_whitney_test(v, ARM, "value", a, b, by=["variant"], alpha=alpha).withColumn(
@@ -285,9 +290,14 @@ def pairwise_group_tests_job(spark: SparkSession, tables_dir: str, start=None, e
 
 def ctr_experiment_report_job(spark: SparkSession, tables_dir: str, start=None, end=None,
                               arms=DEFAULT_ARMS, buckets: int = 50) -> DataFrame:
-    """Reduce events to user units once (written to the checkpoint folder), then test every variant."""
+    """Reduce events to user units, then to the stacked variants, writing each once; then test every variant.
+
+    The tests read the variant table several times (medians, deviations,
+    ranks); writing it means the bucket hash and the smoothing join run once.
+    """
     units = materialize(_units(spark, tables_dir, start, end, arms))
-    return ctr_experiment_report(units, arms[0], arms[1], buckets=buckets)
+    variants = materialize(ctr_variants(units, buckets=buckets))
+    return ctr_variant_tests(variants, arms[0], arms[1])
 
 
 def poisson_bootstrap_job(spark: SparkSession, tables_dir: str, start=None, end=None, arms=DEFAULT_ARMS,

@@ -226,7 +226,9 @@ def revenue_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payment_experiment_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payment_experiment_report(experiment_population(*_pay(spark, tables_dir)))
+    """The population join is written once; the report's nine test branches read it, not the source tables."""
+    from pulsekit.session import materialize
+    return payment_experiment_report(materialize(experiment_population(*_pay(spark, tables_dir))))
 
 
 def student_t_test_job(spark: SparkSession, tables_dir: str) -> DataFrame:
