@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pulsekit.operators.ranks import prefix_sums, quantiles
 
@@ -45,3 +46,31 @@ def test_prefix_sums(spark):
         for gg, k, w in sorted(r for r in rows if r[0] == g):
             assert got[(g, k)] == (run, total)
             run += w
+
+
+def test_hot_group_spread_over_partitions(spark):
+    # One group holds two thirds of the rows with many repeats; it must span
+    # several range partitions and batches and still give exact results.
+    rng = random.Random(5)
+    rows = [("hot", float(rng.randint(0, 2000))) for _ in range(6000)]
+    rows += [(g, float(rng.randint(0, 50))) for g in ("x", "y") for _ in range(1500)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
+    try:
+        got = {r.g: r for r in quantiles(df, ["g"], "v", {"med": 0.5, "q9": 0.9}).collect()}
+        counts = df.groupBy("g", "v").count().withColumnRenamed("count", "w")
+        ranked = prefix_sums(counts.selectExpr("g", "v", "cast(w as double) as w"), ["g"], "v", ["w"], partitions=8)
+        # Premise: ranging (g, v) over 8 partitions spreads the hot group's values.
+        spread = (counts.repartitionByRange(8, "g", "v").select("g", F.spark_partition_id().alias("p"))
+                  .distinct().where("g = 'hot'").count())
+        before = {(r.g, r.v): r.w_before for r in ranked.collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert spread > 1
+    for g in ("hot", "x", "y"):
+        vals = np.sort([v for k, v in rows if k == g])
+        assert got[g].n == len(vals)
+        assert got[g].med == pytest.approx(np.quantile(vals, 0.5))
+        assert got[g].q9 == pytest.approx(np.quantile(vals, 0.9))
+        for v in np.unique(vals)[::97]:
+            assert before[(g, float(v))] == float((vals < v).sum())
