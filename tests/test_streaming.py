@@ -64,3 +64,40 @@ def test_sketch_stream_counts_are_close_to_exact(spark, scratch):
         assert (a.views, a.likes, a.messages_sent) == (e.views, e.likes, e.messages_sent)
         assert abs(a.users_feed - e.users_feed) <= max(1, 0.02 * e.users_feed)
         assert abs(a.users_message - e.users_message) <= max(1, 0.02 * e.users_message)
+
+
+def test_stream_over_many_files_with_late_rows(spark, scratch):
+    # Made-up events over nine days, landed as five files in time order, with
+    # rows up to a day late (inside the three-day lateness) mixed into each file.
+    rng = random.Random(8)
+    t0 = dt.datetime(2026, 10, 1)
+    feed, msgs = [], []
+    for part in range(5):
+        for _ in range(400):
+            minute = rng.randint(part * 2592, (part + 1) * 2592 - 1)
+            if rng.random() < 0.2:
+                minute = max(0, minute - rng.randint(0, 24 * 60))
+            t = t0 + dt.timedelta(minutes=minute)
+            feed.append((part, (rng.randint(1, 40), 1, rng.choice(["view", "like"]), t, 0, 20, "X", None,
+                                "iOS", "ads", 1)))
+            if rng.random() < 0.3:
+                msgs.append((part, (rng.randint(1, 40), rng.randint(1, 40), t, "ads", 1, 0, 20, "X", None, "iOS")))
+    tables = os.path.join(scratch, "tables")
+    for name, rows in (("feed_actions", feed), ("message_actions", msgs)):
+        for part in range(5):
+            chunk = [r for p, r in rows if p == part]
+            spark.createDataFrame(chunk, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(
+                os.path.join(tables, f"{name}.parquet"))
+    got = slots.stream_slot_metrics(spark, tables, os.path.join(scratch, "out"))
+    f = spark.createDataFrame([r for _, r in feed], SCHEMAS["feed_actions"])
+    m = spark.createDataFrame([r for _, r in msgs], SCHEMAS["message_actions"])
+    batch = anomaly.slot_table(f, m)
+    last = max(r[3] for _, r in feed)
+    closed = batch.where(F.col("ts") <= F.lit(last - dt.timedelta(days=3, minutes=15)))
+    assert closed.count() > 100
+    assert closed.exceptAll(got.select(*batch.columns)).count() == 0
+    assert got.select(*batch.columns).exceptAll(closed).count() == 0
+    alerts = slots.stream_anomaly_alerts(spark, tables, os.path.join(scratch, "alerts"), a=1.0, n=4)
+    replay = anomaly.anomaly_replay(got, a=1.0, n=4)
+    assert replay.count() > 0
+    assert alerts.exceptAll(replay).count() == 0 and replay.exceptAll(alerts).count() == 0
