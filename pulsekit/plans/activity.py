@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pulsekit.functions.dates import event_date, week_start
 from pulsekit.functions.formatting import fixed, signed_percent
-from pulsekit.plans.common import (before, between_dates, date_lit, day_after_last, first_date,
+from pulsekit.plans.common import (before, between_dates, date_lit, day_after_last, first_date, stack,
                                    last_date, to_date_value)
 from pulsekit.sources.tables import read_table
 
@@ -129,24 +129,29 @@ def app_daily_digest(report: DataFrame) -> DataFrame:
 
 
 def app_week_over_week(feed: DataFrame, messages: DataFrame, as_of) -> DataFrame:
-    """Each whole-app metric, Monday to Sunday of yesterday's week, beside last week's same weekday."""
+    """Each whole-app metric, Monday to Sunday of yesterday's week, beside last week's same weekday.
+
+    The fourteen daily rows are stacked to (metric, weekday, week) and
+    folded per (metric, weekday); a fixed metric-by-weekday grid keeps all
+    49 cells, with NULL where a day has no rows or lies after yesterday.
+    """
     as_of = to_date_value(as_of)
     y = as_of - dt.timedelta(days=1)
     monday = y - dt.timedelta(days=y.weekday())
     start = monday - dt.timedelta(days=7)
     daily = daily_app_metrics(between_dates(feed, "time", start, y), between_dates(messages, "time", start, y))
-    # A global aggregate over at most fourteen daily rows; the 7 x 7 grid is always complete.
-    aggs, rows = [], []
-    for m in APP_METRICS:
-        for wd in range(7):
-            day = monday + dt.timedelta(days=wd)
-            this_week = F.max(F.when(F.col("event_date") == date_lit(day), F.col(m).cast("double")))
-            aggs.append((this_week if day <= y else F.lit(None).cast("double")).alias(f"t_{m}_{wd}"))
-            aggs.append(F.max(F.when(F.col("event_date") == date_lit(day - dt.timedelta(days=7)),
-                                     F.col(m).cast("double"))).alias(f"l_{m}_{wd}"))
-            rows.append(F.struct(F.lit(m).alias("metric"), F.lit(wd).alias("weekday"), date_lit(day).alias("day"),
-                                 F.col(f"t_{m}_{wd}").alias("this_week"), F.col(f"l_{m}_{wd}").alias("last_week")))
-    return daily.agg(*aggs).select(F.inline(F.array(*rows)))
+    offset = F.datediff(F.col("event_date"), date_lit(start))
+    long = stack(daily, ["event_date"], APP_METRICS).select(
+        "metric", (offset % 7).alias("weekday"), (offset >= 7).alias("this"), "value")
+    folded = long.groupBy("metric", "weekday").agg(
+        F.max(F.when(F.col("this"), F.col("value"))).alias("this_week"),
+        F.max(F.when(~F.col("this"), F.col("value"))).alias("last_week"))
+    spark = feed.sparkSession
+    grid = spark.createDataFrame([(m, wd, monday + dt.timedelta(days=wd)) for m in APP_METRICS for wd in range(7)],
+                                 "metric string, weekday int, day date")
+    # Both sides hold at most 49 rows.
+    return (grid.join(F.broadcast(folded), ["metric", "weekday"], "left")
+            .select("metric", "weekday", "day", "this_week", "last_week"))
 
 
 # --------------------------------------------------------------------------- audience

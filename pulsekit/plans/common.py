@@ -53,23 +53,29 @@ def before(df: DataFrame, ts_col: str, as_of=None) -> DataFrame:
     return df.where(F.col(ts_col) < ts_lit(as_of))
 
 
+def _dates_of(frames_and_cols, agg) -> list[dt.date]:
+    """``agg`` (min or max) of each (DataFrame, timestamp column) pair as a date, all in one Spark job.
+
+    Each table reduces to one row; the rows are joined so the scans run as
+    one job.  The date is taken after the aggregate, not per row.
+    """
+    parts = [df.agg(F.to_date(agg(F.col(col))).alias(f"_d{i}")) for i, (df, col) in enumerate(frames_and_cols)]
+    row = parts[0]
+    for part in parts[1:]:
+        row = row.crossJoin(part)
+    return [v for v in row.first() if v is not None]
+
+
 def last_date(*frames_and_cols) -> dt.date | None:
-    """Latest calendar date over (DataFrame, timestamp column) pairs; one scalar aggregate each."""
-    best = None
-    for df, col in frames_and_cols:
-        value = df.agg(F.max(F.to_date(col))).first()[0]
-        if value is not None and (best is None or value > best):
-            best = value
-    return best
+    """Latest calendar date over (DataFrame, timestamp column) pairs."""
+    values = _dates_of(frames_and_cols, F.max)
+    return max(values) if values else None
 
 
 def first_date(*frames_and_cols) -> dt.date | None:
-    best = None
-    for df, col in frames_and_cols:
-        value = df.agg(F.min(F.to_date(col))).first()[0]
-        if value is not None and (best is None or value < best):
-            best = value
-    return best
+    """Earliest calendar date over (DataFrame, timestamp column) pairs."""
+    values = _dates_of(frames_and_cols, F.min)
+    return min(values) if values else None
 
 
 def day_after_last(*frames_and_cols) -> dt.date | None:
