@@ -34,9 +34,13 @@ def stream_path(tables_dir: str, name: str) -> str:
 
 
 def event_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A table read as a file stream, in stored order, with its declared schema."""
+    """A table read as a file stream, in stored order, with its declared schema.
+
+    Files are found in nested folders too (a table landed in date folders),
+    without inferring folder names as columns: event time is in the rows.
+    """
     return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(stream_path(tables_dir, name)))
+            .option("recursiveFileLookup", "true").parquet(stream_path(tables_dir, name)))
 
 
 def tagged_events(feed: DataFrame, messages: DataFrame) -> DataFrame:

@@ -86,8 +86,9 @@ def test_stream_over_many_files_with_late_rows(spark, scratch):
     for name, rows in (("feed_actions", feed), ("message_actions", msgs)):
         for part in range(5):
             chunk = [r for p, r in rows if p == part]
-            spark.createDataFrame(chunk, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(
-                os.path.join(tables, f"{name}.parquet"))
+            # Landed in one folder per part, as a table written in date folders would be.
+            spark.createDataFrame(chunk, SCHEMAS[name]).coalesce(1).write.parquet(
+                os.path.join(tables, f"{name}.parquet", f"part={part:02d}"))
     got = slots.stream_slot_metrics(spark, tables, os.path.join(scratch, "out"))
     f = spark.createDataFrame([r for _, r in feed], SCHEMAS["feed_actions"])
     m = spark.createDataFrame([r for _, r in msgs], SCHEMAS["message_actions"])
