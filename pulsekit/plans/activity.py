@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pulsekit.functions.dates import event_date, week_start
 from pulsekit.functions.formatting import fixed, signed_percent
-from pulsekit.plans.common import (before, between_dates, date_lit, day_after_last, first_date, stack,
+from pulsekit.plans.common import (before, between_dates, date_lit, date_span, day_after_last, stack,
                                    last_date, to_date_value)
 from pulsekit.sources.tables import read_table
 
@@ -412,8 +412,10 @@ def daily_slice_backfill_job(spark: SparkSession, tables_dir: str, start=None, e
     """Rebuild every day from ``start`` to ``end`` (default: all days with rows) in one job."""
     from pulsekit.session import work_dir
     feed, messages = _tables(spark, tables_dir)
-    start = to_date_value(start) or first_date((feed, "time"), (messages, "time"))
-    end = to_date_value(end) or last_date((feed, "time"), (messages, "time"))
+    start, end = to_date_value(start), to_date_value(end)
+    if start is None or end is None:
+        first, last = date_span((feed, "time"), (messages, "time"))
+        start, end = start or first, end or last
     out_path = out_path or work_dir(spark, "published/daily_slices_backfill")
     publish_slices(daily_slices(feed, messages, start, end), out_path)
     return read_published(spark, out_path, start, end)

@@ -53,29 +53,31 @@ def before(df: DataFrame, ts_col: str, as_of=None) -> DataFrame:
     return df.where(F.col(ts_col) < ts_lit(as_of))
 
 
-def _dates_of(frames_and_cols, agg) -> list[dt.date]:
-    """``agg`` (min or max) of each (DataFrame, timestamp column) pair as a date, all in one Spark job.
+def date_span(*frames_and_cols) -> tuple[dt.date | None, dt.date | None]:
+    """Earliest and latest calendar dates over (DataFrame, timestamp column) pairs, in one Spark job.
 
-    Each table reduces to one row; the rows are joined so the scans run as
-    one job.  The date is taken after the aggregate, not per row.
+    Each table reduces to one row of (min, max); the rows are joined so the
+    scans run as one job.  Dates are taken after the aggregates, not per row.
     """
-    parts = [df.agg(F.to_date(agg(F.col(col))).alias(f"_d{i}")) for i, (df, col) in enumerate(frames_and_cols)]
+    parts = [df.agg(F.to_date(F.min(F.col(col))).alias(f"_lo{i}"), F.to_date(F.max(F.col(col))).alias(f"_hi{i}"))
+             for i, (df, col) in enumerate(frames_and_cols)]
     row = parts[0]
     for part in parts[1:]:
         row = row.crossJoin(part)
-    return [v for v in row.first() if v is not None]
+    values = row.first()
+    lows = [values[f"_lo{i}"] for i in range(len(parts)) if values[f"_lo{i}"] is not None]
+    highs = [values[f"_hi{i}"] for i in range(len(parts)) if values[f"_hi{i}"] is not None]
+    return (min(lows) if lows else None), (max(highs) if highs else None)
 
 
 def last_date(*frames_and_cols) -> dt.date | None:
     """Latest calendar date over (DataFrame, timestamp column) pairs."""
-    values = _dates_of(frames_and_cols, F.max)
-    return max(values) if values else None
+    return date_span(*frames_and_cols)[1]
 
 
 def first_date(*frames_and_cols) -> dt.date | None:
     """Earliest calendar date over (DataFrame, timestamp column) pairs."""
-    values = _dates_of(frames_and_cols, F.min)
-    return min(values) if values else None
+    return date_span(*frames_and_cols)[0]
 
 
 def day_after_last(*frames_and_cols) -> dt.date | None:
