@@ -351,12 +351,16 @@ def daily_app_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def app_daily_report_job(spark: SparkSession, tables_dir: str, as_of=None, out_path: str | None = None) -> DataFrame:
-    """Yesterday's day-over-day changes; the digest text is written as a report file."""
-    from pulsekit.session import work_dir
+    """Yesterday's day-over-day changes; the digest text is written as a report file.
+
+    The seven report rows are written once, so the events are scanned once
+    for both the digest and the returned table.
+    """
+    from pulsekit.session import materialize, work_dir
     from pulsekit.sources.files import sink_text
     feed, messages = _tables(spark, tables_dir)
     as_of = to_date_value(as_of) or day_after_last((feed, "time"), (messages, "time"))
-    report = app_daily_report(feed, messages, as_of)
+    report = materialize(app_daily_report(feed, messages, as_of))
     sink_text(app_daily_digest(report), "message", out_path or work_dir(spark, f"reports/app_daily/{as_of:%Y%m%d}"))
     return report
 
