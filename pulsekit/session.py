@@ -34,27 +34,33 @@ def build_session(master: str = "local[*]", app: str = "pulsekit",
     return spark
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset on
-    a local master (local runs and tests) is a fresh folder made and
-    registered; on a cluster an unset setting is an error, never a silent
-    machine-local path.
+    a local master (local runs and tests) is a fresh folder made, once per
+    application, and registered; on a cluster an unset setting is an error,
+    never a silent machine-local path.  The setting itself is a core
+    configuration that cannot change at run time, so it is only read.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    if not spark.sparkContext.master.startswith("local"):
+    if sc.applicationId in _LOCAL_DIRS:
+        return _LOCAL_DIRS[sc.applicationId]
+    if not sc.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster; "
                          "jobs write their reduced tables and stream state there")
     local = tempfile.mkdtemp(prefix="pulsekit-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(local)
+    _LOCAL_DIRS[sc.applicationId] = local
     return local
 
 
