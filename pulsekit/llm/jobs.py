@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsekit.llm import archives, decontamination, exact_dedup, packing, token_output, toxicity
+from pulsekit.llm import archives, decontamination, exact_dedup, packing, passage_dedup, suffix_dedup, token_output, toxicity
 from pulsekit.session import work_dir
 from pulsekit.sources import read_table
 
@@ -39,3 +39,11 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.toxicity_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suffix_dedup.repeated_bytes_report(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return passage_dedup.repeated_passages_report(read_table(spark, tables_dir, "documents"))

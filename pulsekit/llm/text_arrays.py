@@ -89,14 +89,28 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
-    """A hash of each run of ``length`` consecutive 64-bit values."""
-    n = max(0, len(values) - length + 1)
-    out = np.zeros(n, np.uint64)
-    for i in range(length):
-        out = out * _BASE + values[i:i + n]
+    """A hash of each run of ``length`` consecutive 64-bit values, from two overlapping shorter runs at a time."""
+    if len(values) < length:
+        return np.zeros(0, np.uint64)
+    out, size, factor = values, 1, int(_BASE)
+    while size < length:
+        step = min(size, length - size)
+        out = out[:-step] * np.uint64(factor) + out[step:]
+        factor = (factor * factor + 2) % (1 << 64)
+        size += step
     return mix(out)
 
 
+def running_minima(values: np.ndarray, length: int) -> np.ndarray:
+    """The smallest of each run of ``length`` consecutive values."""
+    out, size = values, 1
+    while size < length and len(out):
+        step = min(size, length - size)
+        out = np.minimum(out[:-step], out[step:])
+        size += step
+    return out
+
+
 def ragged_range(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """starts[0], starts[0]+1, ... for lengths[0] values, then the same for every other pair."""
     ends = np.cumsum(lengths)
@@ -115,6 +129,11 @@ def masked_runs(mask: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return word_spans(mask.view(np.uint8), offsets, np.arange(256) > 0)[:2]
 
 
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """A fixed random 64-bit value for each byte."""
+    return _BYTE_VALUES[data]
+
+
 def split_batches(batches, size: int, column: str = "text"):
     """The same rows in batches of about ``size`` bytes of text at most, so that a task's arrays stay small; a longer text comes alone."""
     for batch in batches:
