@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsekit.llm import archives, decontamination, exact_dedup, packing, passage_dedup, suffix_dedup, token_output, toxicity
+from pulsekit.llm import archives, decontamination, exact_dedup, language_model, near_dedup, packing, passage_dedup, suffix_dedup, token_output, toxicity
 from pulsekit.session import work_dir
 from pulsekit.sources import read_table
 
@@ -47,3 +47,11 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return passage_dedup.repeated_passages_report(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return language_model.language_model_report(read_table(spark, tables_dir, "documents"))

@@ -5,7 +5,8 @@ units.  Equal windows have the same minimiser, the smallest hash of the short
 grams inside them.  Consecutive windows around one occurrence of a minimiser form a run, so a
 corpus has one run for some tens of its windows:
 
-1. every run sends its minimiser, a digest of its content and its place;
+1. every run sends its minimiser, a digest of its content and its place; repeats
+   within a batch are settled there, so a frequent passage makes no hot key;
 2. a run whose whole content starts earlier elsewhere is a repeat as it stands;
    one whose minimiser nobody else has is unique;
 3. only for the rest, one run per distinct content, the text itself travels to
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsekit.llm.text_arrays import covered, masked_runs, ragged_range, run_hashes, running_minima, split_batches
+from pulsekit.llm.text_arrays import covered, masked_runs, mix, ragged_range, run_hashes, running_minima, split_batches
 from pulsekit.session import materialize
 
 _BATCH = 3 << 20
@@ -52,7 +53,18 @@ class Windows(NamedTuple):
     run: np.ndarray
 
 
-def _runs(split: Callable[[pa.Array], Units], window: int, gram: int):
+def after_first(group: np.ndarray, owner: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Whether each item comes after the smallest (owner, place) of its group."""
+    order = np.lexsort((place, owner, group))
+    begins = np.ones(len(order), bool)
+    begins[1:] = group[order][1:] != group[order][:-1]
+    first = order[np.flatnonzero(begins)][np.cumsum(begins) - 1]
+    later = np.zeros(len(order), bool)
+    later[order] = (owner[order] != owner[first]) | (place[order] != place[first])
+    return later
+
+
+def _runs(split: Callable[[pa.Array], Units], window: int, gram: int, within: bool):
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in split_batches(batches, _BATCH):
             units = split(batch.column("text"))
@@ -67,11 +79,15 @@ def _runs(split: Callable[[pa.Array], Units], window: int, gram: int):
             at = np.flatnonzero(np.diff(lowest, prepend=-1))
             content = np.add.reduceat(run_hashes(units.values, window)[starts], at)
             row = np.repeat(np.arange(batch.num_rows), count)[at]
-            rows = pa.array(row)
+            rows, start, key = pa.array(row), starts[at] - units.first[row], grams[lowest[at]]
+            owner = batch.column("doc").to_numpy(zero_copy_only=False)[row]
+            repeat = after_first(content, owner, start if within else np.zeros(len(start), np.int64))
+            # nothing else depends on these runs, so they needn't meet at their minimiser
+            key[repeat] = mix(key[repeat] + owner[repeat].view(np.uint64) + start[repeat].astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc").take(rows), batch.column("text_key").take(rows), pa.array(starts[at] - units.first[row]),
-                 pa.array(np.diff(np.append(at, len(starts)))), pa.array(grams[lowest[at]].view(np.int64)), pa.array(content.view(np.int64))],
-                names=["doc", "text_key", "start", "n", "minimiser", "content"])
+                [batch.column("doc").take(rows), batch.column("text_key").take(rows), pa.array(start), pa.array(np.diff(np.append(at, len(starts)))),
+                 pa.array(key.view(np.int64)), pa.array(content.view(np.int64)), pa.array(repeat)],
+                names=["doc", "text_key", "start", "n", "minimiser", "content", "known"])
     return runs
 
 
@@ -104,11 +120,8 @@ def _later(split: Callable[[pa.Array], Units], groups: Callable[[Windows], np.nd
         shared = np.flatnonzero(group >= 0)
         group, owner = group[shared], doc[run[shared]]
         place = start[run[shared]] + windows.starts[shared] - units.first[run[shared]] if within else np.zeros(len(shared), np.int64)
-        order = np.lexsort((place, owner, group))
-        begins = np.concatenate([[True], np.diff(group[order]) != 0])[:len(order)]
-        earliest = order[np.flatnonzero(begins)][np.cumsum(begins) - 1]
         repeat = np.zeros(len(run), bool)
-        repeat[shared[order]] = (owner[order] != owner[earliest]) | (place[order] != place[earliest])
+        repeat[shared] = after_first(group, owner, place)
         low, high = masked_runs(repeat, np.concatenate([[0], np.cumsum(n)]))
         rows = run[low]
         return pa.table({"doc": doc[rows], "text_key": table["text_key"].to_numpy()[rows],
@@ -125,12 +138,12 @@ def repeats(docs: DataFrame, split: Callable[[pa.Array], Units], groups: Callabl
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_FIRST)).alias("doc"), F.xxhash64("text").alias("text_key"),
                        F.coalesce("text", F.lit("")).alias("text"))
-    runs = docs.mapInArrow(_runs(split, window, gram), f"{_RANGE}, minimiser long, content long")
+    runs = docs.mapInArrow(_runs(split, window, gram, within), f"{_RANGE}, minimiser long, content long, known boolean")
     place = F.struct("doc", F.col("start") if within else F.lit(0).cast("long").alias("start"))
     group, same = Window.partitionBy("minimiser"), Window.partitionBy("minimiser", "content")
     runs = (runs.repartition("minimiser").sortWithinPartitions("minimiser", "content")
             .withColumn("several", F.min("content").over(group) != F.max("content").over(group))
-            .withColumn("repeat", place > F.min(place).over(same)))
+            .withColumn("repeat", place > F.min(place).over(same)).withColumn("repeat", F.col("known") | F.col("repeat")))
     runs = materialize(runs.where("several or repeat").select("doc", "text_key", "start", "n", "minimiser", "repeat"))
 
     size = runs.where("not repeat").agg(F.sum((F.col("n") + window) * unit_bytes)).first()[0] or 0
