@@ -29,7 +29,7 @@ SIZES = (4, 5, 6)
 BITS = 20
 REJECT_FROM = 0.7
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_BATCH = 4 << 20
+_BATCH = 1 << 20
 
 
 def present(data: np.ndarray, offsets: np.ndarray, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
