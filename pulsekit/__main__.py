@@ -2,6 +2,7 @@
 
     python -m pulsekit list
     python -m pulsekit daily_feed_metrics /data/tables
+    python -m pulsekit daily_slice_etl /data/tables --param day=2026-10-01
     python -m pulsekit weekly_audience_flow /data/tables --out /data/reports/flow --format csv
 """
 
@@ -40,6 +41,17 @@ def describe(name: str) -> str:
     return ""
 
 
+def parameter(text: str) -> tuple[str, object]:
+    """(name, value) of a NAME=VALUE argument; the value is a number if it reads as one."""
+    name, value = text.split("=", 1)
+    for kind in (int, float):
+        try:
+            return name, kind(value)
+        except ValueError:
+            continue
+    return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="pulsekit", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, or 'list'")
@@ -48,6 +60,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--rows", type=int, default=50, help="rows to print")
     parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job; numbers are read as such")
     args = parser.parse_args(argv)
     registry = jobs()
     if args.job == "list":
@@ -58,7 +71,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing tables_dir; try 'list'")
     from pulsekit.session import build_session
     spark = build_session(args.master)
-    result = registry[args.job](spark, args.tables_dir)
+    result = registry[args.job](spark, args.tables_dir, **dict(map(parameter, args.param)))
     if args.out:
         writer = result.write.mode("overwrite")
         getattr(writer, args.format)(args.out) if args.format != "csv" else writer.csv(args.out, header=True)

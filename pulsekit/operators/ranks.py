@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulsekit.session import materialize
+
 _PID = "_range_part"
 
 
@@ -83,10 +85,9 @@ def prefix_sums(df: DataFrame, keys: Sequence[str], order: str, weights: Sequenc
               .withColumn(_PID, F.spark_partition_id()))
     out_schema = T.StructType(ranged.schema.fields + [
         T.StructField(f"_local_{w}", T.DoubleType(), True) for w in weights])
-    local = ranged.mapInPandas(_local_prefix(keys, weights), schema=out_schema)
+    # Range boundaries are sampled, so the partitions are written once and read by both branches.
+    local = materialize(ranged.mapInPandas(_local_prefix(keys, weights), schema=out_schema))
 
-    # Totals come from the same prefix-sum output, so the range exchange
-    # below it is computed once and reused by both branches.
     totals = local.groupBy(_PID, *keys).agg(*[F.sum(w).cast("double").alias(f"_part_{w}") for w in weights])
     by_group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     ordered = by_group.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
@@ -94,8 +95,9 @@ def prefix_sums(df: DataFrame, keys: Sequence[str], order: str, weights: Sequenc
         _PID, *keys,
         *[F.coalesce(F.sum(f"_part_{w}").over(ordered), F.lit(0.0)).alias(f"_off_{w}") for w in weights],
         *[F.sum(f"_part_{w}").over(by_group).alias(f"{w}_total") for w in weights])
-    joined = local.join(offsets, [_PID, *keys], "inner")
-    return joined.select(
+    offsets = offsets.withColumnsRenamed({c: f"_group_{c}" for c in [_PID, *keys]})
+    same = [F.col(c).eqNullSafe(F.col(f"_group_{c}")) for c in [_PID, *keys]]
+    return local.join(offsets, same).select(
         *[c for c in df.columns],
         *[(F.col(f"_local_{w}") + F.col(f"_off_{w}")).alias(f"{w}_before") for w in weights],
         *[F.col(f"{w}_total") for w in weights])

@@ -78,9 +78,9 @@ def draw_indices(spark, arm_sizes: dict, size: int, replicates: int, seed: int,
                            T.StructField("idx", T.LongType())])
 
     def draw(batches):
-        for pdf in batches:
+        for some in (part for pdf in batches for part in np.array_split(pdf["id"].to_numpy(), len(pdf) * size // 100_000 + 1)):
             reps, arm_pos, idx = [], [], []
-            for r in pdf["id"].to_numpy():
+            for r in some:
                 for pos, a in enumerate(arms):
                     rng = np.random.default_rng([seed, int(r), pos])
                     idx.append(rng.choice(arm_sizes[a], size=size, replace=False))

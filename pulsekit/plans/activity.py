@@ -304,13 +304,20 @@ def daily_slices(feed: DataFrame, messages: DataFrame, start, end=None) -> DataF
     return dimension_slices(user_daily_activity(feed, messages, start, end or start))
 
 
-def publish_slices(slices: DataFrame, path: str) -> None:
+def publish_slices(slices: DataFrame, path: str, start=None, end=None) -> None:
     """Write the sliced table, replacing exactly the dates present in ``slices``.
 
     Dynamic partition overwrite creates the table on first use and swaps in
     whole ``event_date`` partitions, so a rerun or a restart after a failure
-    leaves one copy of each day; other days are untouched.
+    leaves one copy of each day; other days are untouched.  A day from
+    ``start`` to ``end`` without rows is replaced too: its partition then holds
+    one row without a dimension, which ``read_published`` leaves out.
     """
+    from pulsekit.session import materialize
+    if start is not None:
+        slices = materialize(slices)
+        days = slices.sparkSession.range(1).select(F.explode(F.sequence(date_lit(start), date_lit(end or start))).alias("event_date"))
+        slices = slices.unionByName(days.join(slices.select("event_date").distinct(), "event_date", "left_anti"), allowMissingColumns=True)
     (slices.repartition("event_date").sortWithinPartitions("dimension", "dimension_value")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(path))
@@ -319,7 +326,7 @@ def publish_slices(slices: DataFrame, path: str) -> None:
 def read_published(spark: SparkSession, path: str, start, end=None) -> DataFrame:
     df = spark.read.parquet(path)
     start, end = to_date_value(start), to_date_value(end or start)
-    return (df.where((F.col("event_date") >= date_lit(start)) & (F.col("event_date") <= date_lit(end)))
+    return (df.where((F.col("event_date") >= date_lit(start)) & (F.col("event_date") <= date_lit(end)) & F.col("dimension").isNotNull())
             .select(*SLICE_COLUMNS))
 
 
@@ -336,13 +343,13 @@ def daily_feed_metrics_job(spark: SparkSession, tables_dir: str, as_of=None) ->
 
 def weekly_feed_report_job(spark: SparkSession, tables_dir: str, as_of=None, out_path: str | None = None) -> DataFrame:
     """Report for ``as_of`` (default: the day after the last feed row); the digest is written as a text file."""
-    from pulsekit.session import work_dir
+    from pulsekit.session import output_dir
     from pulsekit.sources.files import sink_text
     feed, _ = _tables(spark, tables_dir)
     as_of = to_date_value(as_of) or day_after_last((feed, "time"))
     report = weekly_feed_report(feed, as_of)
     sink_text(report.where(F.col("message").isNotNull()), "message",
-              out_path or work_dir(spark, f"reports/weekly_feed/{as_of:%Y%m%d}"))
+              out_path or output_dir(spark, tables_dir, f"reports/weekly_feed/{as_of:%Y%m%d}"))
     return report
 
 
@@ -356,12 +363,12 @@ def app_daily_report_job(spark: SparkSession, tables_dir: str, as_of=None, out_p
     The seven report rows are written once, so the events are scanned once
     for both the digest and the returned table.
     """
-    from pulsekit.session import materialize, work_dir
+    from pulsekit.session import materialize, output_dir
     from pulsekit.sources.files import sink_text
     feed, messages = _tables(spark, tables_dir)
     as_of = to_date_value(as_of) or day_after_last((feed, "time"), (messages, "time"))
     report = materialize(app_daily_report(feed, messages, as_of))
-    sink_text(app_daily_digest(report), "message", out_path or work_dir(spark, f"reports/app_daily/{as_of:%Y%m%d}"))
+    sink_text(app_daily_digest(report), "message", out_path or output_dir(spark, tables_dir, f"reports/app_daily/{as_of:%Y%m%d}"))
     return report
 
 
@@ -403,25 +410,25 @@ def user_daily_activity_job(spark: SparkSession, tables_dir: str, start=None, en
 
 def daily_slice_etl_job(spark: SparkSession, tables_dir: str, day=None, out_path: str | None = None) -> DataFrame:
     """Nightly job: build day ``day`` (default: the last day with rows), publish it, read it back."""
-    from pulsekit.session import work_dir
+    from pulsekit.session import output_dir
     feed, messages = _tables(spark, tables_dir)
     day = to_date_value(day) or last_date((feed, "time"), (messages, "time"))
-    out_path = out_path or work_dir(spark, "published/daily_slices")
-    publish_slices(daily_slices(feed, messages, day), out_path)
+    out_path = out_path or output_dir(spark, tables_dir, "published/daily_slices")
+    publish_slices(daily_slices(feed, messages, day), out_path, day)
     return read_published(spark, out_path, day)
 
 
 def daily_slice_backfill_job(spark: SparkSession, tables_dir: str, start=None, end=None,
                              out_path: str | None = None) -> DataFrame:
     """Rebuild every day from ``start`` to ``end`` (default: all days with rows) in one job."""
-    from pulsekit.session import work_dir
+    from pulsekit.session import output_dir
     feed, messages = _tables(spark, tables_dir)
     start, end = to_date_value(start), to_date_value(end)
     if start is None or end is None:
         first, last = date_span((feed, "time"), (messages, "time"))
         start, end = start or first, end or last
-    out_path = out_path or work_dir(spark, "published/daily_slices_backfill")
-    publish_slices(daily_slices(feed, messages, start, end), out_path)
+    out_path = out_path or output_dir(spark, tables_dir, "published/daily_slices_backfill")
+    publish_slices(daily_slices(feed, messages, start, end), out_path, start, end)
     return read_published(spark, out_path, start, end)
 
 

@@ -145,11 +145,11 @@ def iqr_bands_job(spark: SparkSession, tables_dir: str, as_of=None, a: float = 6
 def slot_anomaly_alerts_job(spark: SparkSession, tables_dir: str, as_of=None, a: float = 6.0, n: int = 4,
                             out_path: str | None = None) -> DataFrame:
     """Score the latest closed slot, write alert rows and messages, return the alerts."""
-    from pulsekit.session import work_dir
+    from pulsekit.session import output_dir
     feed, messages = _tables(spark, tables_dir)
     as_of = as_of or default_as_of(feed)
     alerts = slot_anomaly_alerts(slot_metrics(feed, messages, as_of), a, n)
-    out_path = out_path or work_dir(spark, f"alerts/{to_ts_value(as_of):%Y%m%dT%H%M}")
+    out_path = out_path or output_dir(spark, tables_dir, f"alerts/{to_ts_value(as_of):%Y%m%dT%H%M}")
     publish_alerts(alerts, out_path)
     return spark.read.parquet(out_path).select(*ALERT_COLUMNS)
 

@@ -429,9 +429,9 @@ def forecast_inputs_job(spark: SparkSession, tables_dir: str, as_of=None, period
 def views_forecast_job(spark: SparkSession, tables_dir: str, as_of=None, periods: int = 14,
                        out_path: str | None = None) -> DataFrame:
     """Fit every series in parallel, store one model row per series, return the forecasts."""
-    from pulsekit.session import work_dir
+    from pulsekit.session import output_dir
     inputs, as_of = _inputs(spark, tables_dir, as_of, periods)
-    out_path = out_path or work_dir(spark, f"models/views_forecast/{as_of:%Y%m%d}")
+    out_path = out_path or output_dir(spark, tables_dir, f"models/views_forecast/{as_of:%Y%m%d}")
     views_forecast_models(inputs, as_of).write.mode("overwrite").parquet(out_path)
     models = spark.read.parquet(out_path)
     return explode_predictions(models, ["series"]).select("series", "date", "yhat", "lower", "upper")

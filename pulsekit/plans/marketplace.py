@@ -89,8 +89,8 @@ def write_ingested(flagged: dict[str, DataFrame], out_dir: str) -> None:
 
 def marketplace_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the three marketplace tables with declared schemas, check them, write curated and quarantine tables."""
-    from pulsekit.session import work_dir
-    out_dir = out_dir or work_dir(spark, "marketplace")
+    from pulsekit.session import output_dir
+    out_dir = out_dir or output_dir(spark, tables_dir, "marketplace")
     flagged = flag_marketplace(read_table(spark, tables_dir, "shop_customers"),
                                read_table(spark, tables_dir, "shop_orders"),
                                read_table(spark, tables_dir, "order_lines"))

@@ -20,7 +20,7 @@ TRIAL_EXPERIMENT = "trial_2610"
 
 def normalised_arm(c: str = "grp") -> F.Column:
     """Arm label compared after trimming white space and upper-casing ('b', ' B ' -> 'B')."""
-    return F.upper(F.trim(F.col(c)))
+    return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
 def assignments(groups: DataFrame, experiment: str, batches: list[str] | None = None) -> DataFrame:
@@ -209,9 +209,9 @@ def conflicting_assignments(groups: DataFrame, experiment: str = PAY_EXPERIMENT)
 def experiment_population_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write the unit table (and the quarantined arm conflicts), then read the unit table back."""
     import os
-    from pulsekit.session import work_dir
+    from pulsekit.session import output_dir
     groups, active, checks = _pay(spark, tables_dir)
-    out_dir = out_dir or work_dir(spark, "payments")
+    out_dir = out_dir or output_dir(spark, tables_dir, "payments")
     conflicting_assignments(groups).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     experiment_population(groups, active, checks).write.mode("overwrite").parquet(os.path.join(out_dir, "units"))
     return spark.read.parquet(os.path.join(out_dir, "units"))

@@ -36,9 +36,9 @@ def table_profile(df: DataFrame) -> DataFrame:
 
 def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, quartiles (interpolated, exact) and max per numeric column."""
-    long = stack(df, [], list(columns), name="column_name", value="value").where(F.col("value").isNotNull())
+    long = stack(df, [], list(columns), name="column_name", value="value")
     base = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"))
     qs = quantiles(long, ["column_name"], "value", {"q25": 0.25, "median": 0.5, "q75": 0.75}).drop("n")
     return base.join(qs, "column_name", "left").select(

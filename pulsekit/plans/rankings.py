@@ -73,7 +73,7 @@ def write_domain_reports(report: DataFrame, out_dir: str) -> dict[str, str]:
     for name, cols in (("top_zones", ["name", "value"]), ("longest", ["rank", "name"]),
                        ("rank_search", ["rank", "name"])):
         path = os.path.join(out_dir, name)
-        (report.where(F.col("report") == name).select(*cols).coalesce(1)
+        (report.where(F.col("report") == name).select(*cols).repartition(1)
          .write.mode("overwrite").csv(path, header=False))
         paths[name] = path
     return paths
@@ -179,9 +179,9 @@ def domain_rank_search_job(spark: SparkSession, tables_dir: str, pattern: str =
 
 def domain_list_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily domain job: the three reports, each also written as a headerless CSV."""
-    from pulsekit.session import work_dir
+    from pulsekit.session import output_dir
     report = domain_list_report(read_table(spark, tables_dir, "domains"))
-    write_domain_reports(report, out_dir or work_dir(spark, "reports/domains"))
+    write_domain_reports(report, out_dir or output_dir(spark, tables_dir, "reports/domains"))
     return report
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -9,16 +10,16 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "pulsekit",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session with the settings every job assumes.
 
+    ``shuffle_partitions`` is left to Spark's own setting unless given.
     UTC wall time (all event times are zone-less), adaptive execution with
     skew-join splitting, Arrow for the few pandas steps, and no web UI.
     """
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -27,6 +28,8 @@ def build_session(master: str = "local[*]", app: str = "pulsekit",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -69,6 +72,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), name)
 
 
+def output_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """``work_dir`` for what a job makes of one input folder, so that jobs over different inputs keep apart."""
+    folder = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    return work_dir(spark, f"{name}/{hashlib.md5(folder.rstrip('/').encode()).hexdigest()[:12]}")
+
+
 def materialize(df):
     """Write ``df`` as a Parquet table under the checkpoint folder and continue from it.
 

@@ -1,8 +1,11 @@
 """Streaming fifteen-minute slot metrics and alerts with Structured Streaming.
 
-Feed and message rows are read as file streams with declared schemas, tagged
-and unioned, and aggregated per 15-minute event-time window under a
-watermark (the largest event time seen minus the allowed lateness).  In
+Feed and message rows are read as file streams with declared schemas and
+aggregated per 15-minute event-time window.  Each stream has its own watermark
+(the largest event time it has seen minus the allowed lateness) and the slower
+one counts, so neither table loses rows when the other runs ahead.  Once all
+input is consumed, a clock row with the latest event time of both tables lets
+the last slots close even if one table ended earlier.  In
 append mode a slot is emitted once, when the watermark passes its end; the
 file sink and the checkpoint make the output exactly-once across restarts.
 
@@ -14,7 +17,6 @@ own folders, so no slot or alert is ever written twice.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +24,13 @@ from pyspark.sql import functions as F
 
 from pulsekit.plans.anomaly import ALERTS_SQL_TEMPLATE, BANDS_SQL_TEMPLATE, SLOTS_SQL_TEMPLATE, ALERT_COLUMNS, SLOT_COLUMNS, anomaly_replay
 from pulsekit.sources.schemas import SCHEMAS
-from pulsekit.sources.tables import table_path
+from pulsekit.session import output_dir
+from pulsekit.sources.tables import read_table, table_path
 
 LATENESS = "3 days"
 SLOT = "15 minutes"
+FILES_PER_BATCH = 100
+_EVENT = "event_ts timestamp, kind string, user_id long, is_view int, is_like int"
 
 
 def stream_path(tables_dir: str, name: str) -> str:
@@ -33,7 +38,7 @@ def stream_path(tables_dir: str, name: str) -> str:
     return table_path(tables_dir, "{" + name) + "}"
 
 
-def event_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def event_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A table read as a file stream, in stored order, with its declared schema.
 
     Files are found in nested folders too (a table landed in date folders),
@@ -43,8 +48,8 @@ def event_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trig
             .option("recursiveFileLookup", "true").parquet(stream_path(tables_dir, name)))
 
 
-def tagged_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Both streams as (event_ts, kind, user_id, is_view, is_like).
+def tagged_events(feed: DataFrame, messages: DataFrame, clock: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Both streams as (event_ts, kind, user_id, is_view, is_like), each under its own watermark; ``clock`` rows advance both.
 
     Watermarks need a zone-aware timestamp, so the zone-less time is read as
     UTC wall time.
@@ -54,7 +59,7 @@ def tagged_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
                     (F.col("action") == "like").cast("int").alias("is_like"))
     m = messages.select(F.col("time").cast("timestamp").alias("event_ts"), F.lit("message").alias("kind"),
                         "user_id", F.lit(0).alias("is_view"), F.lit(0).alias("is_like"))
-    return f.unionByName(m)
+    return f.unionByName(clock).withWatermark("event_ts", lateness).unionByName(m.unionByName(clock).withWatermark("event_ts", lateness))
 
 
 def _slot_columns(agg: DataFrame) -> DataFrame:
@@ -68,7 +73,7 @@ def _slot_columns(agg: DataFrame) -> DataFrame:
                           F.date_format("ts", "HH:mm").alias("hm"))
 
 
-def slot_stream(events: DataFrame, lateness: str = LATENESS, approx: bool = False) -> DataFrame:
+def slot_stream(events: DataFrame, approx: bool = False) -> DataFrame:
     """Closed 15-minute slots with feed rows, in ``slot_metrics`` columns.
 
     Exact distinct users come from two chained event-time aggregations: the
@@ -78,19 +83,18 @@ def slot_stream(events: DataFrame, lateness: str = LATENESS, approx: bool = Fals
     user set in one row.  With ``approx`` one aggregation merges HLL sketches
     instead, whose state is a few kilobytes per slot.
     """
-    marked = events.withWatermark("event_ts", lateness)
     is_feed, is_message = F.col("kind") == "feed", F.col("kind") == "message"
     if approx:
         def users(cond):
-            return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(cond, F.col("user_id")), 12)).cast("long")
-        agg = (marked.groupBy(F.window("event_ts", SLOT).alias("w"))
+            return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(cond, F.col("user_id")), 14)).cast("long")
+        agg = (events.groupBy(F.window("event_ts", SLOT).alias("w"))
                .agg(users(is_feed).alias("users_feed"),
                     F.sum("is_view").cast("long").alias("views"), F.sum("is_like").cast("long").alias("likes"),
                     F.count_if(is_feed).alias("_feed_rows"),
                     users(is_message).alias("users_message"),
                     F.count_if(is_message).alias("messages_sent")))
         return _slot_columns(agg)
-    per_user = (marked.groupBy(F.window("event_ts", SLOT).alias("w"), "kind", "user_id")
+    per_user = (events.groupBy(F.window("event_ts", SLOT).alias("w"), "kind", "user_id")
                 .agg(F.sum("is_view").cast("long").alias("views"), F.sum("is_like").cast("long").alias("likes"),
                      F.count(F.lit(1)).alias("rows")))
     # Each input row is one (slot, kind, user); NULL users are not counted as users.
@@ -103,26 +107,42 @@ def slot_stream(events: DataFrame, lateness: str = LATENESS, approx: bool = Fals
     return _slot_columns(agg)
 
 
-def _run_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
-    from pulsekit.session import work_dir
-    tag = hashlib.md5(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return work_dir(spark, f"streams/{name}/{tag}")
+def _consume(spark: SparkSession, tables_dir: str, out_dir: str, lateness: str, files_per_trigger: int, start) -> None:
+    """Run the stream that ``start`` makes of the events until the available input is consumed and every due slot is closed."""
+    clock_dir = os.path.join(out_dir, "clock")
+
+    def tick(name: str, time) -> None:
+        row = spark.createDataFrame([(name,)], "name string").select(
+            F.lit(time).cast("timestamp").alias("event_ts"), F.lit("clock").alias("kind"), F.lit(None).cast("long").alias("user_id"),
+            F.lit(0).alias("is_view"), F.lit(0).alias("is_like"))
+        row.write.mode("ignore").parquet(os.path.join(clock_dir, name))
+
+    def run() -> None:
+        clock = spark.readStream.schema(_EVENT).option("recursiveFileLookup", "true").parquet(clock_dir)
+        start(tagged_events(event_stream(spark, tables_dir, "feed_actions", files_per_trigger),
+                            event_stream(spark, tables_dir, "message_actions", files_per_trigger), clock, lateness)).awaitTermination()
+
+    tick("begin", "1970-01-01")
+    run()
+    times = [read_table(spark, tables_dir, name).select("time") for name in ("feed_actions", "message_actions")]
+    last = times[0].unionByName(times[1]).agg(F.max("time")).first()[0]
+    if last is not None:
+        tick(f"{last:%Y%m%dT%H%M%S%f}", last)
+        run()
 
 
 def run_slot_stream(spark: SparkSession, tables_dir: str, out_dir: str, approx: bool = False,
-                    lateness: str = LATENESS) -> str:
+                    lateness: str = LATENESS, files_per_trigger: int = FILES_PER_BATCH) -> str:
     """Append every closed slot once to ``out_dir/slots``; progress lives in ``out_dir/checkpoint``.
 
     Runs until the available input is consumed; rerunning resumes from the
     checkpoint without loss or duplicates.
     """
-    events = tagged_events(event_stream(spark, tables_dir, "feed_actions"),
-                           event_stream(spark, tables_dir, "message_actions"))
     slots_path = os.path.join(out_dir, "slots")
-    query = (slot_stream(events, lateness, approx).writeStream.format("parquet")
-             .option("path", slots_path).option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
-             .outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
+    _consume(spark, tables_dir, out_dir, lateness, files_per_trigger, lambda events: (
+        slot_stream(events, approx).writeStream.format("parquet")
+        .option("path", slots_path).option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
+        .outputMode("append").trigger(availableNow=True).start()))
     return slots_path
 
 
@@ -130,8 +150,10 @@ def _read_or_empty(spark: SparkSession, path: str, columns: list[str], schema: s
     """The stream's output table, or an empty one when no slot has been emitted yet."""
     from pyspark.errors import AnalysisException
     try:
-        return spark.read.parquet(path).select(*columns)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path).select(*columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -142,14 +164,14 @@ _ALERT_SCHEMA = "metric string, ts timestamp_ntz, current double, previous doubl
 
 def stream_slot_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the slot stream to the end of the available input and return the slot table."""
-    out_dir = out_dir or _run_dir(spark, tables_dir, "slot_metrics")
+    out_dir = out_dir or output_dir(spark, tables_dir, "streams/slot_metrics")
     path = run_slot_stream(spark, tables_dir, out_dir)
     return _read_or_empty(spark, path, SLOT_COLUMNS, _SLOT_SCHEMA)
 
 
 def stream_slot_metrics_approx(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """As :func:`stream_slot_metrics` with sketch-based distinct user counts."""
-    out_dir = out_dir or _run_dir(spark, tables_dir, "slot_metrics_approx")
+    out_dir = out_dir or output_dir(spark, tables_dir, "streams/slot_metrics_approx")
     path = run_slot_stream(spark, tables_dir, out_dir, approx=True)
     return _read_or_empty(spark, path, SLOT_COLUMNS, _SLOT_SCHEMA)
 
@@ -174,16 +196,14 @@ def score_batch(spark: SparkSession, store: str, alerts_dir: str, a: float, n: i
 
 
 def stream_anomaly_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                          a: float = 6.0, n: int = 4, lateness: str = LATENESS) -> DataFrame:
+                          a: float = 6.0, n: int = 4, lateness: str = LATENESS, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Alerts for each newly closed slot, judged against the previously emitted slots."""
-    out_dir = out_dir or _run_dir(spark, tables_dir, "anomaly_alerts")
+    out_dir = out_dir or output_dir(spark, tables_dir, "streams/anomaly_alerts")
     store, alerts_dir = os.path.join(out_dir, "slots"), os.path.join(out_dir, "alerts")
-    events = tagged_events(event_stream(spark, tables_dir, "feed_actions"),
-                           event_stream(spark, tables_dir, "message_actions"))
-    query = (slot_stream(events, lateness).writeStream.foreachBatch(score_batch(spark, store, alerts_dir, a, n))
-             .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
-             .outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
+    _consume(spark, tables_dir, out_dir, lateness, files_per_trigger, lambda events: (
+        slot_stream(events).writeStream.foreachBatch(score_batch(spark, store, alerts_dir, a, n))
+        .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
+        .outputMode("append").trigger(availableNow=True).start()))
     return _read_or_empty(spark, alerts_dir, ALERT_COLUMNS, _ALERT_SCHEMA)
 
 

@@ -113,3 +113,15 @@ def test_weekly_feed_report_digest_on_latest_day_only(spark):
     assert set(rows) == {dt.date(2026, 10, 4), dt.date(2026, 10, 5)}
     assert rows[dt.date(2026, 10, 4)].message is None
     assert rows[dt.date(2026, 10, 5)].message == "Feed report for 2026-10-05\nDAU: 3\nViews: 3\nLikes: 1\nCTR: 0.333"
+
+
+def test_a_day_without_rows_replaces_what_was_published(spark, scratch):
+    import os
+
+    from pulsekit.sources.schemas import SCHEMAS
+    path, day = os.path.join(scratch, "slices"), T0.date()
+    none = [spark.createDataFrame([], SCHEMAS[name]) for name in ("feed_actions", "message_actions")]
+    some = spark.createDataFrame([(1, 1, "view", T0, 0, 20, "X", None, "iOS", "ads", 1)], SCHEMAS["feed_actions"])
+    for feed, rows in ((none[0], 0), (some, 3), (none[0], 0)):
+        activity.publish_slices(activity.daily_slices(feed, none[1], day), path, day)
+        assert activity.read_published(spark, path, day).count() == rows

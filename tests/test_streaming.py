@@ -102,3 +102,21 @@ def test_stream_over_many_files_with_late_rows(spark, scratch):
     replay = anomaly.anomaly_replay(got, a=1.0, n=4)
     assert replay.count() > 0
     assert alerts.exceptAll(replay).count() == 0 and replay.exceptAll(alerts).count() == 0
+
+
+def test_no_slot_is_lost_when_one_table_has_more_files(spark, scratch):
+    tables = os.path.join(scratch, "tables")
+    write_tables(spark, tables)
+    ahead = os.path.join(scratch, "ahead")
+    feed = spark.read.parquet(os.path.join(tables, "feed_actions.parquet"))
+    for day in range(1, 8):  # files arrive in the order of their rows
+        feed.where(F.dayofmonth("time") == day).coalesce(1).write.mode("append").parquet(os.path.join(ahead, "feed_actions.parquet"))
+    msgs = spark.read.parquet(os.path.join(tables, "message_actions.parquet"))
+    msgs.coalesce(1).write.parquet(os.path.join(ahead, "message_actions.parquet"))
+    out = os.path.join(scratch, "out")
+    slots.run_slot_stream(spark, ahead, out, files_per_trigger=1)
+    got = slots.stream_slot_metrics(spark, ahead, out)
+    batch = anomaly.slot_table(feed, msgs)
+    last = feed.select("time").unionByName(msgs.select("time")).agg(F.max("time")).first()[0]
+    closed = batch.where(F.col("ts") <= F.lit(last - dt.timedelta(days=3, minutes=15)))
+    assert closed.count() == got.count() and closed.exceptAll(got.select(*batch.columns)).count() == 0
