@@ -5,7 +5,7 @@ characters.  A window is ``window`` consecutive words of a benchmark item, or
 the whole item when it has fewer.  Every document word inside any occurrence of
 a window is hit.
 
-Each Arrow batch of documents is one shard.  Only runs of words that all occur
+A few megabytes of documents are one shard.  Only runs of words that all occur
 in the benchmark can hold a window, so the index covers those runs, separated
 by a sentinel; no other word can take part in a match.  The shard's suffix array gives its
 Burrows-Wheeler transform, a wavelet tree answers rank queries on it, and all
@@ -29,11 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulsekit.llm.text_arrays import ALPHANUMERIC, LOWER, covered, masked_runs, ragged_range, span_hashes, text_buffer, word_spans
+from pulsekit.llm.text_arrays import ALPHANUMERIC, LOWER, covered, masked_runs, ragged_range, span_hashes, split_batches, text_buffer, word_spans
 from pulsekit.session import materialize
 
 WINDOW = 10
 _SAMPLE_EVERY = 8
+_SHARD = 4 << 20
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -158,7 +159,7 @@ class Windows:
 
 def _scan(windows: Windows, id_type: pa.DataType):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in split_batches(batches, _SHARD):
             data, offsets = text_buffer(batch.column("text"))
             data = LOWER[data]
             starts, ends, first = word_spans(data, offsets, ALPHANUMERIC)

@@ -31,7 +31,7 @@ from pulsekit.session import materialize
 DEPTH = 5
 COMMON = 1 << 20
 _TOP = 2
-_BATCH = 3 << 20
+_BATCH = 1 << 20
 _HELD = 1_500_000
 _BITS = np.arange(8)
 

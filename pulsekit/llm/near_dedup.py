@@ -37,7 +37,7 @@ BANDS = 32
 _BASE = 1.001
 _SHIFT = 5000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_BATCH = 3 << 20
+_BATCH = 1 << 20
 #: How much less likely the required similarity may be than the likeliest one, as a natural logarithm: five standard deviations.
 _MARGIN = 12.5
 #: Signature bits that may differ; at the required similarity 32 of 256 do, with a deviation of 6.3.

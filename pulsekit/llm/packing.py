@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulsekit.llm.tokens import encoder
+from pulsekit.llm.tokens import WordEncoder
 from pulsekit.llm.text_arrays import split_batches
 from pulsekit.session import materialize
 
@@ -131,8 +131,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     ``ids`` holds little-endian unsigned 32-bit values.  A null text is empty.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_path).encode
-        for batch in split_batches(batches, 8 << 20):
+        encode = WordEncoder(tokenizer_path).encode
+        for batch in split_batches(batches, 2 << 20):
             ids, bounds = encode(batch.column("text"), end_id)
             sizes = np.diff(bounds)
             number = -(-sizes // capacity)

@@ -19,7 +19,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from pulsekit.llm.text_arrays import NOT_SPACE, ragged_range, span_hashes, text_buffer
 
-_MAX_WORDS = 2_000_000
+_MAX_WORDS = 500_000
 
 #: 0 white space, 1 letters, 2 digits, 3 other ASCII characters, 4 apostrophe and non-ASCII
 _KIND = np.where(NOT_SPACE, 3, 0).astype(np.uint8)
@@ -135,13 +135,3 @@ class WordEncoder:
             ids = np.insert(ids, bounds[1:], end_id)
             bounds = bounds + np.arange(len(bounds))
         return ids.astype(np.uint32), bounds
-
-
-_ENCODERS: dict[str, WordEncoder] = {}
-
-
-def encoder(path: str) -> WordEncoder:
-    """The process's encoder for a tokenizer file, so that tasks share the words it has learned."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = WordEncoder(path)
-    return _ENCODERS[path]

@@ -52,11 +52,11 @@ def present(data: np.ndarray, offsets: np.ndarray, known: np.ndarray | None = No
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of each label that have each feature, summed over the task."""
     counts = np.zeros((2, 1 << BITS), np.int64)
-    for batch in split_batches(batches, _BATCH):
+    for batch in split_batches(batches, _BATCH // 4):
         text, feature = present(*text_buffer(batch.column("text")))
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False) > 0
         for label in (0, 1):
-            counts[label] += np.bincount(feature[toxic[text] == label], minlength=1 << BITS)
+            np.add.at(counts[label], feature[toxic[text] == label], 1)
     used = np.flatnonzero(counts.any(axis=0))
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0, used]), pa.array(counts[1, used])], names=["feature", "clean", "toxic"])
 
