@@ -132,7 +132,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = WordEncoder(tokenizer_path).encode
-        for batch in split_batches(batches, 2 << 20):
+        for batch in split_batches(batches, 1 << 19):
             ids, bounds = encode(batch.column("text"), end_id)
             sizes = np.diff(bounds)
             number = -(-sizes // capacity)
