@@ -128,17 +128,24 @@ def merge_assignments(unit_rows: DataFrame, late_rows: DataFrame) -> DataFrame:
     return unit_rows.unionByName(late_rows).distinct()
 
 
-def refresh_payment_metrics(groups: DataFrame, active: DataFrame, checks: DataFrame,
-                            experiment: str = PAY_EXPERIMENT) -> DataFrame:
-    """Arm size, conversion, ARPU and ARPPU before ('initial') and after ('all') merging the late file."""
-    initial = assignments(groups, experiment, ["initial"])
-    late = positional_assignments(groups.where((F.col("experiment") == experiment) & (F.col("batch") == "added"))
-                                  .select("student_id", "grp"))
-    merged = merge_assignments(initial, late)
-    cols = ["scope", "grp", "users", "cr", "arpu", "arppu"]
-    before = revenue_metrics(population_from(initial, active, checks)).withColumn("scope", F.lit("initial"))
-    after = revenue_metrics(population_from(merged, active, checks)).withColumn("scope", F.lit("all"))
-    return before.select(*cols).unionByName(after.select(*cols))
+def updated_units(groups: DataFrame, active: DataFrame, checks: DataFrame, late: DataFrame | None = None,
+                  experiment: str = PAY_EXPERIMENT) -> DataFrame:
+    """The unit table with the late assignments merged in: the 'added' batch and, if given, the rows of ``late``.
+
+    ``late`` is read by column position.  A student whom the late rows put into a second arm is left out.
+    """
+    added = groups.where((F.col("experiment") == experiment) & (F.col("batch") == "added")).select("student_id", "grp")
+    rows = merge_assignments(assignments(groups, experiment, ["initial"]), positional_assignments(added))
+    if late is not None:
+        rows = merge_assignments(rows, positional_assignments(late))
+    return population_from(rows, active, checks)
+
+
+def refresh_payment_metrics(initial: DataFrame, updated: DataFrame) -> DataFrame:
+    """Arm size, conversion, ARPU and ARPPU of the unit table before ('initial') and after ('all') the late assignments."""
+    scopes = [revenue_metrics(units).select(F.lit(scope).alias("scope"), "grp", "users", "cr", "arpu", "arppu")
+              for scope, units in (("initial", initial), ("all", updated))]
+    return scopes[0].unionByName(scopes[1])
 
 
 def read_assignment_csv(spark: SparkSession, path: str, sep: str = ",", header: bool = True) -> DataFrame:
@@ -239,8 +246,19 @@ def proportions_z_test_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return proportions_z_test(experiment_population(*_pay(spark, tables_dir)))
 
 
-def refresh_payment_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return refresh_payment_metrics(*_pay(spark, tables_dir))
+def refresh_payment_metrics_job(spark: SparkSession, tables_dir: str, late_file: str | None = None,
+                                units_path: str | None = None) -> DataFrame:
+    """Merge late assignments, a CSV file of (student, arm) included if given, and compare the metrics.
+
+    The updated unit table is written once and measured from there; with
+    ``units_path``, a folder that must not exist yet, it is kept under that name.
+    """
+    from pulsekit.session import materialize
+    tables = _pay(spark, tables_dir)
+    updated = materialize(updated_units(*tables, read_assignment_csv(spark, late_file) if late_file else None))
+    if units_path:
+        updated.write.parquet(units_path)
+    return refresh_payment_metrics(experiment_population(*tables, batches=["initial"]), updated)
 
 
 def diligent_students_job(spark: SparkSession, tables_dir: str, min_correct: int = 20, month=None) -> DataFrame:
