@@ -10,7 +10,10 @@ corpus has one run for some tens of its windows:
 2. a run whose whole content starts earlier elsewhere is a repeat as it stands;
    one whose minimiser nobody else has is unique;
 3. only for the rest, one run per distinct content, the text itself travels to
-   the bucket of its minimiser, where the caller's operator compares windows.
+   the bucket of its minimiser, where the caller's operator compares windows;
+4. a minimiser with more than ``CROWD`` such runs, as a short phrase in many
+   different surroundings has, would fill its bucket: its windows are spread by
+   their digests instead, so that equal ones still meet.
 
 Rows with the same ``doc_id`` count as one document; a null ``doc_id`` comes first.
 """
@@ -30,6 +33,8 @@ from pulsekit.session import materialize
 
 _BATCH = 3 << 20
 _BUCKET = 8 << 20
+#: Runs of one minimiser that are compared in one task at most.
+CROWD = 10_000
 #: Low bits that hold a gram's place while minimisers are sought, so that the first of equal grams wins.
 _PLACE = np.uint64((1 << 24) - 1)
 _FIRST = np.iinfo(np.int64).min
@@ -109,6 +114,30 @@ def _payloads(split: Callable[[pa.Array], Units], window: int):
     return payloads
 
 
+def _spread(split: Callable[[pa.Array], Units], window: int, within: bool):
+    """The windows of runs with their digests; ranges of those with an earlier equal in the batch are settled here."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in split_batches(batches, _BATCH // 3):
+            units = split(batch.column("text"))
+            runs = batch.column("runs")
+            row = np.repeat(np.arange(batch.num_rows), runs.value_lengths().to_numpy(zero_copy_only=False))
+            runs = runs.flatten()
+            start, n, minimiser = (runs.field(c).to_numpy(zero_copy_only=False) for c in ("start", "n", "minimiser"))
+            run, place = np.repeat(np.arange(len(n)), n), ragged_range(start, n)
+            content = run_hashes(units.values, window)[units.first[row[run]] + place]
+            doc, text_key = (batch.column(c).to_numpy(zero_copy_only=False)[row] for c in ("doc", "text_key"))
+            known = after_first(content, doc[run], place if within else np.zeros(len(place), np.int64))
+            low, high = masked_runs(known, np.concatenate([[0], np.cumsum(n)]))
+            left = np.flatnonzero(~known)
+            at, size = np.concatenate([left, low]), np.concatenate([np.ones(len(left), np.int64), high - low])
+            # settled ranges meet nothing, so their place spreads them
+            content[low] = mix(content[low] + doc[run[low]].view(np.uint64) + place[low].astype(np.uint64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (doc[run[at]], text_key[run[at]], place[at], size, minimiser[run[at]], content[at].view(np.int64), known[at])],
+                names=["doc", "text_key", "start", "n", "minimiser", "content", "known"])
+    return spread
+
+
 def _later(split: Callable[[pa.Array], Units], groups: Callable[[Windows], np.ndarray], within: bool):
     """Runs of windows in a bucket that are equal to an earlier one."""
     def later(table: pa.Table) -> pa.Table:
@@ -138,21 +167,29 @@ def repeats(docs: DataFrame, split: Callable[[pa.Array], Units], groups: Callabl
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_FIRST)).alias("doc"), F.xxhash64("text").alias("text_key"),
                        F.coalesce("text", F.lit("")).alias("text"))
-    runs = docs.mapInArrow(_runs(split, window, gram, within), f"{_RANGE}, minimiser long, content long, known boolean")
+    described = f"{_RANGE}, minimiser long, content long, known boolean"
+    runs = docs.mapInArrow(_runs(split, window, gram, within), described)
     place = F.struct("doc", F.col("start") if within else F.lit(0).cast("long").alias("start"))
     group, same = Window.partitionBy("minimiser"), Window.partitionBy("minimiser", "content")
+    repeat = F.col("known") | (place > F.min(place).over(same))
     runs = (runs.repartition("minimiser").sortWithinPartitions("minimiser", "content")
             .withColumn("several", F.min("content").over(group) != F.max("content").over(group))
-            .withColumn("repeat", place > F.min(place).over(same)).withColumn("repeat", F.col("known") | F.col("repeat")))
-    runs = materialize(runs.where("several or repeat").select("doc", "text_key", "start", "n", "minimiser", "repeat"))
+            .withColumn("repeat", repeat).withColumn("crowded", F.count(F.when(~F.col("repeat"), 1)).over(group) > CROWD))
+    runs = materialize(runs.where("several or repeat").select("doc", "text_key", "start", "n", "minimiser", "repeat", "crowded"))
+
+    def with_texts(chosen: str) -> DataFrame:
+        chosen_runs = runs.where("not repeat").where(chosen).groupBy("doc", "text_key").agg(F.collect_set(F.struct("start", "n", "minimiser")).alias("runs"))
+        return docs.join(chosen_runs, ["doc", "text_key"])
 
-    size = runs.where("not repeat").agg(F.sum((F.col("n") + window) * unit_bytes)).first()[0] or 0
-    open_runs = runs.where("not repeat").groupBy("doc", "text_key").agg(F.collect_set(F.struct("start", "n", "minimiser")).alias("runs"))
-    compared = (docs.join(open_runs, ["doc", "text_key"]).mapInArrow(_payloads(split, window), f"{_RANGE}, minimiser long, payload binary")
-                .withColumn("bucket", F.expr(f"pmod(minimiser, {size // _BUCKET + 1})"))
+    sizes = {r[0]: r[1] for r in runs.where("not repeat").groupBy("crowded").agg(F.sum((F.col("n") + window) * unit_bytes)).collect()}
+    compared = (with_texts("not crowded").mapInArrow(_payloads(split, window), f"{_RANGE}, minimiser long, payload binary")
+                .withColumn("bucket", F.expr(f"pmod(minimiser, {sizes.get(False, 0) // _BUCKET + 1})"))
                 .groupBy("bucket").applyInArrow(_later(split, groups, within), _RANGE))
-    ranges = (runs.where("repeat").select("doc", "text_key", "start", "n").unionByName(compared)
-              .groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "n")).alias("ranges")))
+    found = runs.where("repeat").select("doc", "text_key", "start", "n").unionByName(compared)
+    if True in sizes:
+        windows = with_texts("crowded").mapInArrow(_spread(split, window, within), described)
+        found = found.unionByName(windows.withColumn("repeat", repeat).where("repeat").select("doc", "text_key", "start", "n"))
+    ranges = found.groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
     return docs.join(ranges, ["doc", "text_key"], "left").select(
         F.when(F.col("doc") != _FIRST, F.col("doc")).alias("doc_id"), "text", F.coalesce("ranges", F.array().cast("array<struct<start:long,n:long>>")).alias("ranges"))
 

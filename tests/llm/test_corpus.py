@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pulsekit.llm import archives, decontamination, exact_dedup, language_model, near_dedup, packing, passage_dedup, suffix_dedup, token_output, toxicity
+from pulsekit.llm import archives, decontamination, exact_dedup, language_model, near_dedup, packing, passage_dedup, repeats, suffix_dedup, token_output, toxicity
 from pulsekit.llm.exact_dedup import DigestIndex
 from pulsekit.llm.jobs import tokenizer_file
 
@@ -122,7 +122,33 @@ def test_sketches_merge_and_estimate():
     assert abs((left == right).mean() - 1 / 3) < 0.1
 
 
-def test_repeated_passages(docs, nothing):
+@pytest.fixture(params=[repeats.CROWD, 1])
+def crowd(request, monkeypatch):
+    """Few runs of a minimiser are compared in its bucket, and many are spread by their windows."""
+    monkeypatch.setattr(repeats, "CROWD", request.param)
+
+
+def test_a_phrase_in_many_surroundings_fills_no_bucket(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 50)
+    rng = random.Random(6)
+    other = lambda: " ".join(str(rng.random()) for _ in range(8))
+    texts = [(i, f"{other()} one short phrase that all of these texts have in common {other()}") for i in range(400)]
+    texts.append((400, texts[7][1] + " and more"))
+
+    def groups(windows):
+        runs = np.unique(np.stack([windows.minimiser, windows.run]), axis=1)[0]
+        assert np.bincount(runs).max() <= 50
+        return passage_dedup.sorted_groups(windows.units.values, windows.starts, windows.minimiser, 12)
+
+    found = repeats.repeats(spark.createDataFrame(texts, "doc_id long, text string"), passage_dedup._words, groups, 12, 6, within=False, unit_bytes=8)
+    first, want = {}, set()
+    for i, text in texts:
+        words = text.split()
+        want |= {(i, k) for k in range(len(words) - 11) if first.setdefault(tuple(words[k:k + 12]), i) < i}
+    assert {(r.doc_id, k) for r in found.collect() for x in r.ranges for k in range(x.start, x.start + x.n)} == want and want
+
+
+def test_repeated_passages(docs, nothing, crowd):
     first, want = {}, []
     words = [WORDS.findall(t or "") for _, t in TEXTS]
     for (i, _), w in zip(TEXTS, words):
@@ -136,7 +162,7 @@ def test_repeated_passages(docs, nothing):
     assert passage_dedup.repeated_passages_report(nothing).count() == 0
 
 
-def test_repeated_bytes(docs, nothing):
+def test_repeated_bytes(docs, nothing, crowd):
     first, want = {}, []
     texts = [(i, (t or "").encode()) for i, t in TEXTS]
     for i, b in texts:
