@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsekit.llm.text_arrays import ALPHANUMERIC, LOWER, covered, masked_runs, ragged_range, span_hashes, split_batches, text_buffer, word_spans
-from pulsekit.session import materialize
 
 WINDOW = 10
 _SAMPLE_EVERY = 8
@@ -157,13 +156,18 @@ class Windows:
         return which, origin[index.locate(ragged_range(low, high - low))]
 
 
+def _found(windows: Windows, column: pa.Array) -> tuple[np.ndarray, ...]:
+    """The words of a column (text offsets, starts, ends, first of each text), then the window and first word of every occurrence."""
+    data, offsets = text_buffer(column)
+    data = LOWER[data]
+    starts, ends, first = word_spans(data, offsets, ALPHANUMERIC)
+    return offsets, starts, ends, first, *windows.occurrences(windows.numbers(span_hashes(data, starts, ends)), first)
+
+
 def _scan(windows: Windows, id_type: pa.DataType):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in split_batches(batches, _SHARD):
-            data, offsets = text_buffer(batch.column("text"))
-            data = LOWER[data]
-            starts, ends, first = word_spans(data, offsets, ALPHANUMERIC)
-            which, at = windows.occurrences(windows.numbers(span_hashes(data, starts, ends)), first)
+            offsets, starts, ends, first, which, at = _found(windows, batch.column("text"))
             hit = covered(at, at + windows.lengths[which], len(starts))
             hits = np.concatenate([[0], np.cumsum(hit)])
             low, high = masked_runs(hit, first)
@@ -183,18 +187,22 @@ def _scan(windows: Windows, id_type: pa.DataType):
     return scan
 
 
+def _windows(benchmark: DataFrame, window: int, max_benchmark_bytes: int) -> Windows:
+    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), "text")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size > max_benchmark_bytes:
+        raise ValueError(f"the benchmark has {size} bytes of text; split it into parts of at most {max_benchmark_bytes}")
+    rows = items.collect()
+    return Windows([r[0] for r in rows], [r[1] for r in rows], window)
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_benchmark_bytes: int = 256 << 20) -> DataFrame:
     """Per document: its words, how many lie inside benchmark windows, the items found and the byte spans to remove.
 
     ``benchmark`` is the evaluation set, held by every task; the job refuses one
     beyond ``max_benchmark_bytes``, to be applied in several calls instead.
     """
-    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), "text")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > max_benchmark_bytes:
-        raise ValueError(f"the benchmark has {size} bytes of text; split it into parts of at most {max_benchmark_bytes}")
-    rows = items.collect()
-    windows = Windows([r[0] for r in rows], [r[1] for r in rows], window)
+    windows = _windows(benchmark, window, max_benchmark_bytes)
     span = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
     schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("n_words", T.LongType()), T.StructField("n_hit", T.LongType()),
                            T.StructField("items", T.ArrayType(T.StringType())), T.StructField("spans", span)])
@@ -208,7 +216,18 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark window, with all their columns."""
-    hit = materialize(contamination(docs, benchmark).where("n_hit > 0").select("doc_id").distinct())
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_benchmark_bytes: int = 256 << 20) -> DataFrame:
+    """The documents without any benchmark window, with all their columns.
+
+    Every row is judged by its own text, whatever other rows have its ``doc_id``.
+    """
+    windows = _windows(benchmark, window, max_benchmark_bytes)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in split_batches(batches, _SHARD):
+            *_, first, _, at = _found(windows, batch.column("text"))
+            kept = np.ones(batch.num_rows, bool)
+            kept[np.searchsorted(first, at, side="right") - 1] = False
+            yield batch.filter(pa.array(kept))
+
+    return docs.mapInArrow(clean, docs.schema)

@@ -145,8 +145,8 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame
     return pairs.join(side(texts, "a"), "a").join(side(texts, "b"), "b").mapInArrow(_keep_similar, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Every document with its set size, the smallest ``doc_id`` it is linked with directly or through others, and whether it is that one."""
+def _grouped(docs: DataFrame) -> DataFrame:
+    """Every document's ``doc_id``, ``text_key`` and ``n_shingles``, with the same ``root`` for those linked directly or through others."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     sketches = materialize(docs.mapInArrow(_sketches, "doc_id long, text_key long, n_shingles long, node long, registers binary, bits array<long>"))
     nodes = materialize(sketches.where("n_shingles > 0").groupBy("node").agg(
@@ -168,13 +168,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     across = across.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct().join(links, ["a", "b"], "left_anti")
     roots = components(links.unionByName(_confirmed(across, nodes, docs)))
 
-    found = sketches.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return sketches.select("doc_id", "text_key", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Every document with its set size, the smallest ``doc_id`` it is linked with directly or through others, and whether it is that one."""
+    found = _grouped(docs)
     smallest = found.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n")).where("n > 1")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("smallest", "doc_id")).otherwise(F.col("doc_id"))
     return found.join(smallest, "root", "left").select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest ``doc_id``, with all its columns."""
-    gone = materialize(near_duplicates(docs).where("not kept").select("doc_id").distinct())
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]), "left_anti")
+    """One document of each group of near duplicates, the one with the smallest ``doc_id``, with all its columns.
+
+    A null ``doc_id`` comes last here.  Rows are told apart by ``doc_id`` and
+    text, so others with the same ``doc_id``, or without one, are not touched.
+    """
+    found = _grouped(docs).where("n_shingles > 0").withColumn("place", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
+    first = found.groupBy("root").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last").select("root", "first")
+    gone = materialize(found.join(first, "root").where("place > first").select("doc_id", "text_key").distinct())
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]) & (F.xxhash64(docs["text"]) == gone["text_key"]), "left_anti")

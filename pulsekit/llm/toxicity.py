@@ -109,17 +109,19 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_texts: i
     return weights, float(model.intercept)
 
 
+def _probabilities(column: pa.Array, table: np.ndarray, intercept: float) -> np.ndarray:
+    text, feature = present(*text_buffer(column), table != 0)
+    total = intercept + np.bincount(text, table[feature], minlength=len(column))
+    return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
+
+
 def score(docs: DataFrame, weights: np.ndarray, intercept: float) -> DataFrame:
     """``doc_id`` and the toxicity score of every text, from 0 to 1."""
     model = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = model.value
-        known = table != 0
         for batch in split_batches(batches, _BATCH):
-            text, feature = present(*text_buffer(batch.column("text")), known)
-            total = intercept + np.bincount(text, table[feature], minlength=batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(total, -500, 500))))], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(_probabilities(batch.column("text"), model.value, intercept))], names=["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scores, "doc_id long, score double")
 
@@ -137,7 +139,15 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, reject_from: float = REJECT_FROM) -> DataFrame:
-    """The documents that score below ``reject_from``, with all their columns."""
+    """The documents that score below ``reject_from``, with all their columns.
+
+    Every row is judged by its own text, whatever other rows have its ``doc_id``.
+    """
     weights, intercept = fit(docs, labels)
-    toxic = materialize(score(docs, weights, intercept).where(F.col("score") >= reject_from).select("doc_id").distinct())
-    return docs.join(toxic, docs["doc_id"].eqNullSafe(toxic["doc_id"]), "left_anti")
+    model = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in split_batches(batches, _BATCH):
+            yield batch.filter(pa.array(_probabilities(batch.column("text"), model.value, intercept) < reject_from))
+
+    return docs.mapInArrow(clean, docs.schema)

@@ -112,6 +112,28 @@ def test_near_copies(docs, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_a_dropped_text_takes_no_other_with_its_id_along(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(300)]
+    prose = lambda: " ".join(rng.choices(words, k=60))
+    good, bad = [prose() for _ in range(4)], prose()
+    ids = [None, None, 5, 5]
+    table = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    kept = lambda frame: sorted(str(tuple(r)) for r in frame.collect() if r.doc_id is None or r.doc_id < 10)
+    want = sorted(map(str, zip(ids, good)))
+
+    rows = [*zip(ids, good), (None, bad + " one"), (5, bad + " two")]
+    assert kept(near_dedup.drop_near_duplicates(table([*rows, (2, bad)]))) == sorted([*want, str((2, bad))])
+    assert len(kept(near_dedup.drop_near_duplicates(table([*rows[:-1], (None, bad)])))) == len(want) + 1
+    benchmark = spark.createDataFrame([("b", bad)], "item_id string, text string")
+    assert kept(decontamination.drop_contaminated(table(rows), benchmark)) == want
+
+    labelled = [(i, prose() + " vilescum" * (i % 5 == 0)) for i in range(10, 610)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i, _ in labelled], "doc_id long, toxic int")
+    rows = [*zip(ids, good), (None, bad + " vilescum"), (5, bad + " vilescum")]
+    assert kept(toxicity.drop_toxic(table(labelled + rows), labels)) == want
+
+
 def test_sketches_merge_and_estimate():
     rng = np.random.default_rng(2)
     items = rng.integers(0, 2**63, 1500).astype(np.uint64)
