@@ -28,7 +28,7 @@ from pulsekit.llm.repeats import per_text
 from pulsekit.llm.text_arrays import LOWER, NOT_SPACE, ragged_range, span_hashes, split_batches, text_buffer, word_spans
 from pulsekit.session import materialize
 
-DEPTH = 5
+DEPTH = 6
 COMMON = 1 << 20
 _TOP = 2
 _BATCH = 1 << 20

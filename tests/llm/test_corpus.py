@@ -274,6 +274,13 @@ def test_language_model_counts_and_predicts(docs, nothing, spark):
     assert by_id[1000].score > by_id[1001].score + 10 and by_id[1000].n_known == 7 and by_id[1001].n_known == 1
 
 
+def test_the_sixth_byte_back_decides(spark):
+    train = [(i, ("a12345x", "b12345y")[i % 2]) for i in range(80)]
+    frame = spark.createDataFrame([*train, (1000, "a12345x"), (1001, "a12345y")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in language_model.score_texts(frame, F.col("doc_id") < 1000).collect()}
+    assert scores[1000] > scores[1001] + 0.5
+
+
 def test_context_weights_sum_to_one():
     rng = np.random.default_rng(3)
     grams = np.arange(256) | 97 << 8 | 98 << 16
