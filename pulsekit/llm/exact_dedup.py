@@ -10,7 +10,8 @@ new one, the filter doubles and is refilled from the stored digests.
 
 Of equal texts the row with the largest ``doc_id`` stays.  A null text equals
 an empty one.  A null ``doc_id`` is smaller than any other.  Rows that repeat
-both ``doc_id`` and text are the same document and share one verdict.
+both ``doc_id`` and text are the same document and share one verdict; where
+documents are dropped, one of these rows stays.
 """
 
 from __future__ import annotations
@@ -182,11 +183,17 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns.
+    """The documents that stay, one row for each text, with all their columns.
 
     The rows to drop are written as a small table first, so Spark broadcasts
     them only if their real size allows it and shuffles otherwise.
     """
-    gone = materialize(exact_duplicates(docs).where(~F.col("kept")).select("doc_id", "text_sha256"))
-    same = docs["doc_id"].eqNullSafe(gone["doc_id"]) & (F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == gone["text_sha256"])
-    return docs.join(gone, same, "left_anti")
+    copies = exact_duplicates(docs).where("group_size > 1").groupBy("doc_id", "text_sha256").agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+    gone = materialize(copies.where("not kept or n > 1"))
+    digest = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
+    same = docs["doc_id"].eqNullSafe(gone["doc_id"]) & (digest == gone["text_sha256"])
+    single, repeated = docs.join(gone, same, "left_anti"), gone.where("kept")
+    if repeated.isEmpty():
+        return single
+    again = docs.join(repeated, same, "left_semi").withColumn("_text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    return single.unionByName(again.dropDuplicates(["doc_id", "_text_sha256"]).drop("_text_sha256"))

@@ -72,6 +72,7 @@ def test_exact_copies(docs, nothing):
     assert _rows(exact_dedup.exact_duplicates(docs), "doc_id", "keep_id", "group_size", "kept", "text_sha256") == sorted(map(str, want))
     kept = exact_dedup.drop_exact_duplicates(docs)
     assert kept.columns == docs.columns and kept.select("text").where("text <> ''").distinct().count() == len({t for _, t in TEXTS if t})
+    assert kept.count() == len(largest)
     assert exact_dedup.exact_duplicates(nothing).count() == 0
 
 
