@@ -15,8 +15,8 @@ into spans.
 
 Texts never leave their task: the only data sent round is the benchmark, whose
 size is checked against ``max_benchmark_bytes``; a larger one is refused, to
-be applied in several calls.  Null texts have no words; null or repeated item
-ids are ignored or merged.
+be applied in several calls.  Null texts have no words.  Repeated item ids are
+merged; passages of items without an id are hits too, but name no item.
 """
 
 from __future__ import annotations
@@ -114,16 +114,16 @@ class FMIndex:
 class Windows:
     """The distinct windows of a benchmark with the items that each comes from."""
 
-    def __init__(self, item_ids: list[str], texts: list[str | None], window: int = WINDOW):
+    def __init__(self, item_ids: list[str | None], texts: list[str | None], window: int = WINDOW):
         data, offsets = text_buffer(pa.array(texts, pa.large_string()))
         data = LOWER[data]
         starts, ends, first = word_spans(data, offsets, ALPHANUMERIC)
         self.vocabulary, words = np.unique(span_hashes(data, starts, ends), return_inverse=True)
-        rows: dict[tuple, set[str]] = {}
+        rows: dict[tuple, set[str | None]] = {}
         for item, low, high in zip(item_ids, first[:-1], first[1:]):
             for start in range(low, max(high - window, low) + 1 if high > low else low):
                 rows.setdefault(tuple((words[start:min(start + window, high)] + 1).tolist()), set()).add(item)
-        self.items = [sorted(x) for x in rows.values()]
+        self.items = [sorted(x - {None}) for x in rows.values()]
         self.lengths = np.array([len(x) for x in rows], np.int64)
         self.patterns = np.zeros((len(rows), window), np.int64)
         for i, x in enumerate(rows):
@@ -188,7 +188,7 @@ def _scan(windows: Windows, id_type: pa.DataType):
 
 
 def _windows(benchmark: DataFrame, window: int, max_benchmark_bytes: int) -> Windows:
-    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), "text")
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("string"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > max_benchmark_bytes:
         raise ValueError(f"the benchmark has {size} bytes of text; split it into parts of at most {max_benchmark_bytes}")

@@ -209,7 +209,7 @@ def test_benchmark_passages(docs, nothing, spark):
     windows = {}
     for item, t in items:
         w = split(t)
-        for k in range(max(len(w) - 10, 0) + 1 if w and item else 0):
+        for k in range(max(len(w) - 10, 0) + 1 if w else 0):
             windows.setdefault(tuple(w[k:k + 10]), set()).add(item)
     want = []
     for i, t in TEXTS:
@@ -219,7 +219,7 @@ def test_benchmark_passages(docs, nothing, spark):
                 if tuple(w[k:k + n]) in windows:
                     hit |= set(range(k, k + n))
                     found |= windows[tuple(w[k:k + n])]
-        want.append((i, len(w), len(hit), sorted(found)))
+        want.append((i, len(w), len(hit), sorted(found - {None})))
     assert _rows(decontamination.contamination(docs, benchmark), "doc_id", "n_words", "n_hit", "items") == sorted(map(str, want))
     assert decontamination.contamination_report(nothing, benchmark).count() == 0
     assert decontamination.contamination_report(docs, benchmark.limit(0)).where("contaminated").count() == 0
