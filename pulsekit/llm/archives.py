@@ -65,9 +65,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
     records(pages).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
 
-def parse(data: memoryview | bytes) -> tuple[dict[str, str], int, int]:
+def parse(data: bytes | bytearray) -> tuple[dict[str, str], int, int]:
     """The header fields of the record that ``data`` starts with, and where its block begins and ends."""
-    start = bytes(data[:1 << 16]).index(b"\r\n\r\n") + 4
+    start = data.index(b"\r\n\r\n") + 4
     fields = dict(line.split(": ", 1) for line in bytes(data[:start]).decode().split("\r\n")[1:] if line)
     return fields, start, start + int(fields["Content-Length"])
 

@@ -252,7 +252,8 @@ def test_packing_and_matrices_hold_every_token(docs, nothing):
 
 def test_archives_refer_to_the_smallest_equal_page(spark, scratch):
     long = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 9
-    pages = [(5, "http://a/ b", long), (2, None, long), (9, "http://c", long), (1, "http://d", "short"), (3, "http://d", "short"), (4, "x", None), (None, "y", long)]
+    pages = [(5, "http://a/ b", long), (2, None, long), (9, "http://c", long), (1, "http://d", "short"), (3, "http://d", "short"), (4, "x", None), (None, "y", long),
+             (6, "http://e/" + "u" * 70_000, "short")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
     got = archives.archive_report(frame, os.path.join(scratch, uuid.uuid4().hex))
     want = []
