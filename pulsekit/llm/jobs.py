@@ -7,14 +7,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsekit.llm import archives, decontamination, exact_dedup, language_model, near_dedup, packing, passage_dedup, suffix_dedup, token_output, toxicity
+from pulsekit.llm import archives, decontamination, exact_dedup, filter_audit, language_model, near_dedup, packing, passage_dedup, suffix_dedup, token_alignment, token_output, toxicity, window_packing
 from pulsekit.session import work_dir
 from pulsekit.sources import read_table
+from pulsekit.streaming.slots import stream_path
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The word-level tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer in ``folder``, by default the word-level one in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,3 +56,17 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_model.language_model_report(read_table(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return token_alignment.alignment_report(read_table(spark, tables_dir, "documents"), tokenizer_file(name="byte_bpe_50k.json"),
+                                            tokenizer_file(name="piece_bpe_32k.model"))
+
+
+def packed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return window_packing.window_report(read_table(spark, tables_dir, "documents"), tokenizer_file(name="byte_bpe_50k.json"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return filter_audit.filter_interactions(spark, stream_path(tables_dir, "documents"), read_table(spark, tables_dir, "labels"),
+                                            work_dir(spark, f"audits/{uuid.uuid4().hex}"))
