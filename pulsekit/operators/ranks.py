@@ -142,3 +142,22 @@ def quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: dict[str, floa
             cols.append((lo + fr * (hi - lo)).alias(name))
         grouped = grouped.select(*cols)
     return grouped
+
+
+def number_rows(df: DataFrame, *order, name: str = "position", partitions: int | None = None) -> DataFrame:
+    """Number all rows 1, 2, ... in the sort order ``order``, which must decide every tie.
+
+    Rows are range-partitioned by the order, numbered where they lie, and moved
+    up by the sizes of the partitions before (one small row per partition), so
+    no task sorts the whole table.
+    """
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The generated id holds the partition above bit 33 and the row's place in it below.
+    placed = materialize(df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+                         .withColumn("_place", F.monotonically_increasing_id()))
+    part = F.shiftright("_place", 33)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    return placed.join(sizes, part == F.col("_part")).select(
+        (F.col("_before") + F.col("_place").bitwiseAND((1 << 33) - 1) + 1).alias(name), *df.columns)

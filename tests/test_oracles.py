@@ -7,10 +7,10 @@ import os
 import pytest
 
 from oracle import compare, duckdb_result
-from pulsekit.plans import activity, anomaly, experiments, forecast, marketplace, payments, profiling, rankings
+from pulsekit.plans import activity, anomaly, experiment_design, experiments, forecast, ingest, leaderboards, marketplace, payments, profiling, rankings
 from pulsekit.streaming import slots
 
-MODULES = [activity, anomaly, experiments, forecast, marketplace, payments, profiling, rankings]
+MODULES = [activity, anomaly, experiment_design, experiments, forecast, ingest, leaderboards, marketplace, payments, profiling, rankings]
 
 
 def _pairs():
