@@ -310,23 +310,26 @@ def publish_slices(slices: DataFrame, path: str, start=None, end=None) -> None:
     Dynamic partition overwrite creates the table on first use and swaps in
     whole ``event_date`` partitions, so a rerun or a restart after a failure
     leaves one copy of each day; other days are untouched.  A day from
-    ``start`` to ``end`` without rows is replaced too: its partition then holds
-    one row without a dimension, which ``read_published`` leaves out.
+    ``start`` to ``end`` without rows is replaced by an empty partition.
     """
     from pulsekit.session import materialize
-    if start is not None:
-        slices = materialize(slices)
-        days = slices.sparkSession.range(1).select(F.explode(F.sequence(date_lit(start), date_lit(end or start))).alias("event_date"))
-        slices = slices.unionByName(days.join(slices.select("event_date").distinct(), "event_date", "left_anti"), allowMissingColumns=True)
+    slices = materialize(slices)
     (slices.repartition("event_date").sortWithinPartitions("dimension", "dimension_value")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(path))
+    if start is not None:
+        start, end = to_date_value(start), to_date_value(end or start)
+        filled = {r[0] for r in slices.select("event_date").distinct().collect()}  # one value per calendar day
+        nothing = slices.drop("event_date").limit(0)
+        for day in (start + dt.timedelta(days=i) for i in range((end - start).days + 1)):
+            if day not in filled:
+                nothing.write.mode("overwrite").parquet(f"{path}/event_date={day}")
 
 
 def read_published(spark: SparkSession, path: str, start, end=None) -> DataFrame:
     df = spark.read.parquet(path)
     start, end = to_date_value(start), to_date_value(end or start)
-    return (df.where((F.col("event_date") >= date_lit(start)) & (F.col("event_date") <= date_lit(end)) & F.col("dimension").isNotNull())
+    return (df.where((F.col("event_date") >= date_lit(start)) & (F.col("event_date") <= date_lit(end)))
             .select(*SLICE_COLUMNS))
 
 

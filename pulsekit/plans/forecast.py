@@ -8,16 +8,16 @@ stays small.  Each fit returns one model row (parameters, final state and the
 predictions as arrays); forecasts, components and coefficients are exploded
 from those rows with built-in functions.
 
-The model: y[t] = g[t] + r[t] + z[t], with a linear global trend g, ridge
-regression r on the event flags, and damped Holt-Winters on the remainder z
-(level l, slope b damped by d, weekly season s):
+The model: y[t] = s[t] + r[t] + z[t], with an effect s for each weekday and r
+for each event flag, estimated together by ridge regression over the whole
+history, and a damped local trend on the remainder z (level l, slope b damped
+by d):
 
-    zhat[t] = l[t-1] + d*b[t-1] + s[t-7]
-    l[t]    = a*(z[t] - s[t-7]) + (1-a)*(l[t-1] + d*b[t-1])
+    zhat[t] = l[t-1] + d*b[t-1]
+    l[t]    = a*z[t] + (1-a)*zhat[t]
     b[t]    = c*(l[t] - l[t-1]) + (1-c)*d*b[t-1]
-    s[t]    = e*(z[t] - l[t]) + (1-e)*s[t-7]
 
-Smoothing weights (a, c, e) come from a deterministic grid that minimises the
+Smoothing weights (a, c) come from a deterministic grid that minimises the
 one-step squared error; the 90% interval comes from a seeded residual
 bootstrap of future paths.
 """
@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsekit.plans.activity import feed_daily
-from pulsekit.plans.common import date_lit, day_after_last, to_date_value
+from pulsekit.plans.common import before, date_lit, day_after_last, stack, to_date_value
 from pulsekit.functions.dates import event_date
 from pulsekit.sources.tables import read_table
 
@@ -46,14 +46,15 @@ DEFAULT_EVENTS = {
     "fall": ("2026-10-24", "2026-10-24"),
 }
 REGRESSORS = list(DEFAULT_EVENTS)
+SEGMENT_KEYS = ["dimension", "dimension_value", "series"]
 SEASON = 7
 DEFAULT_DAMPING = 0.8
+FOLDS_PER_TASK = 10
 DEFAULT_CUTOFF = dt.date(2026, 11, 17)
 
 _A_GRID = np.array([0.05, 0.1, 0.2, 0.3, 0.5, 0.7])
-_C_GRID = np.array([0.01, 0.05, 0.1, 0.2])
-_E_GRID = np.array([0.01, 0.05, 0.1, 0.3])
-_RIDGE = 1.0
+_C_GRID = np.array([0.01, 0.05, 0.1, 0.2, 0.4])
+_WEEKDAY_RIDGE, _FLAG_RIDGE = 0.5, 0.1
 _PATHS = 400
 
 
@@ -97,96 +98,65 @@ def forecast_inputs(feed: DataFrame, messages: DataFrame, as_of, periods: int =
 
 # --------------------------------------------------------------------------- numpy kernel
 
-def _design(n_total: int, flags: np.ndarray) -> np.ndarray:
-    t = np.arange(n_total, dtype=float) / max(n_total, 1)
-    return np.column_stack([np.ones(n_total), t, flags])
-
-
-def _smooth(z: np.ndarray, dow: np.ndarray, d: float, a: np.ndarray, c: np.ndarray, e: np.ndarray):
-    """Run the damped seasonal recursions for every grid point at once; return errors and final states."""
-    g = a.shape[0]
-    first = z[: min(SEASON, len(z))]
-    level = np.full(g, first.mean())
-    slope = np.zeros(g)
-    season = np.zeros((g, SEASON))
-    for i, v in enumerate(first):
-        season[:, dow[i]] = v - first.mean()
-    errors = np.zeros((g, len(z)))
-    for t in range(len(z)):
-        s = season[:, dow[t]]
-        pred = level + d * slope + s
-        errors[:, t] = z[t] - pred
-        new_level = a * (z[t] - s) + (1 - a) * (level + d * slope)
-        slope = c * (new_level - level) + (1 - c) * d * slope
-        season[:, dow[t]] = e * (z[t] - new_level) + (1 - e) * s
-        level = new_level
-    return errors, level, slope, season
+def _design(dow: np.ndarray, flags: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(dow)), np.eye(SEASON)[dow], flags])
+
+
+def _smooth(z: np.ndarray, d: float, a: np.ndarray, c: np.ndarray):
+    """Run the damped trend for every grid point at once; return errors and final states."""
+    level, slope = np.full(len(a), z[:SEASON].mean()), np.zeros(len(a))
+    errors = np.zeros((len(a), len(z)))
+    for t, value in enumerate(z):
+        pred = level + d * slope
+        errors[:, t] = value - pred
+        slope = c * (pred + a * errors[:, t] - level) + (1 - c) * d * slope
+        level = pred + a * errors[:, t]
+    return errors, level, slope
 
 
 def fit_predict(y: np.ndarray, dow: np.ndarray, flags: np.ndarray, future_dow: np.ndarray,
                 future_flags: np.ndarray, damping: float, seed: int) -> dict:
-    """Fit one series and predict the given future steps (consecutive days after the last point)."""
+    """Fit one series of at least one day and predict the given future steps (consecutive days after the last point)."""
     n, h = len(y), len(future_dow)
     scale = float(np.mean(np.abs(y))) or 1.0
-    ys = y / scale
-    X = _design(n + h, np.vstack([flags, future_flags]) if h else flags)
-    Xt, Xf = X[:n], X[n:]
-    penalty = np.diag([1e-6, 1e-6] + [_RIDGE] * flags.shape[1])
-    coef = np.linalg.solve(Xt.T @ Xt + penalty, Xt.T @ ys)
-    z = ys - Xt @ coef
-    a, c, e = (grid.ravel() for grid in np.meshgrid(_A_GRID, _C_GRID, _E_GRID, indexing="ij"))
-    errors, level, slope, season = _smooth(z, dow, damping, a, c, e)
-    burn = min(SEASON, max(n - 1, 0))
-    sse = (errors[:, burn:] ** 2).sum(axis=1)
-    best = int(np.argmin(sse))
-    resid = errors[best, burn:]
-    sigma = float(np.sqrt(np.mean(resid ** 2))) if len(resid) else 0.0
-
-    lv, sl, ss = level[best], slope[best], season[best].copy()
-    ab, cb, eb = a[best], c[best], e[best]
-    trend_f, seas_f = np.zeros(h), np.zeros(h)
-    l_k, b_k = lv, sl
+    known, ahead = _design(dow, flags), _design(future_dow, future_flags)
+    penalty = np.diag([1e-6] + [_WEEKDAY_RIDGE] * SEASON + [_FLAG_RIDGE] * flags.shape[1])
+    coef = np.linalg.solve(known.T @ known + penalty, known.T @ (y / scale))
+    a, c = (grid.ravel() for grid in np.meshgrid(_A_GRID, _C_GRID, indexing="ij"))
+    errors, level, slope = _smooth(y / scale - known @ coef, damping, a, c)
+    resid = errors[:, min(SEASON, n - 1):]
+    best = int(np.argmin((resid ** 2).sum(axis=1)))
+    resid = resid[best]
+
+    # Seeded residual bootstrap of whole future paths.
+    shocks = np.random.default_rng(seed).choice(resid, size=(_PATHS, h))
+    paths, lvl, slp = np.zeros((_PATHS, h)), np.full(_PATHS, level[best]), np.full(_PATHS, slope[best])
     for k in range(h):
-        b_k = damping * b_k
-        l_k = l_k + b_k
-        trend_f[k] = l_k
-        seas_f[k] = ss[future_dow[k]]
-    glob = Xf[:, :2] @ coef[:2] if h else np.zeros(0)
-    reg = Xf[:, 2:] @ coef[2:] if h else np.zeros(0)
-    yhat = glob + trend_f + seas_f + reg
-
-    # Seeded residual bootstrap of whole future paths through the recursions.
-    rng = np.random.default_rng(seed)
-    pool = resid if len(resid) else np.zeros(1)
-    shocks = rng.choice(pool, size=(_PATHS, h), replace=True) if h else np.zeros((_PATHS, 0))
-    paths = np.zeros((_PATHS, h))
-    lvl, slp, sea = np.full(_PATHS, lv), np.full(_PATHS, sl), np.tile(ss, (_PATHS, 1))
-    for k in range(h):
-        s = sea[:, future_dow[k]]
-        zk = lvl + damping * slp + s + shocks[:, k]
-        paths[:, k] = zk
-        new_level = ab * (zk - s) + (1 - ab) * (lvl + damping * slp)
-        slp = cb * (new_level - lvl) + (1 - cb) * damping * slp
-        sea[:, future_dow[k]] = eb * (zk - new_level) + (1 - eb) * s
-        lvl = new_level
-    paths = paths + (glob + reg)[None, :]
-    lower = np.minimum(np.quantile(paths, 0.05, axis=0), yhat) if h else np.zeros(0)
-    upper = np.maximum(np.quantile(paths, 0.95, axis=0), yhat) if h else np.zeros(0)
+        pred = lvl + damping * slp
+        paths[:, k] = pred + shocks[:, k]
+        slp = c[best] * (pred + a[best] * shocks[:, k] - lvl) + (1 - c[best]) * damping * slp
+        lvl = pred + a[best] * shocks[:, k]
+    # without shocks the slope only fades, whatever the smoothing weights
+    trend = level[best] + slope[best] * np.cumsum(damping ** np.arange(1, h + 1))
+    seasonal, regression = ahead[:, 1:SEASON + 1] @ coef[1:SEASON + 1], ahead[:, SEASON + 1:] @ coef[SEASON + 1:]
+    steady = coef[0] + seasonal + regression
+    yhat = trend + steady
+    lower = np.minimum(np.quantile(paths, 0.05, axis=0) + steady, yhat)
+    upper = np.maximum(np.quantile(paths, 0.95, axis=0) + steady, yhat)
     return {
-        "alpha": float(ab), "beta": float(cb), "gamma": float(eb), "sigma": sigma * scale,
-        "global_intercept": float(coef[0] * scale), "global_slope": float(coef[1] * scale),
-        "coefficients": [float(v * scale) for v in coef[2:]], "level": float(lv * scale),
-        "slope": float(sl * scale), "season": [float(v * scale) for v in ss],
+        "alpha": float(a[best]), "beta": float(c[best]), "sigma": float(np.sqrt(np.mean(resid ** 2))) * scale,
+        "intercept": float(coef[0] * scale), "season": [float(v * scale) for v in coef[1:SEASON + 1]],
+        "coefficients": [float(v * scale) for v in coef[SEASON + 1:]],
+        "level": float(level[best] * scale), "slope": float(slope[best] * scale),
         "yhat": yhat * scale, "lower": lower * scale, "upper": upper * scale,
-        "trend": (glob + trend_f) * scale, "seasonal": seas_f * scale, "regression": reg * scale,
+        "trend": (coef[0] + trend) * scale, "seasonal": seasonal * scale, "regression": regression * scale,
     }
 
 
 MODEL_SCHEMA = T.StructType([
     T.StructField("damping", T.DoubleType()), T.StructField("n_train", T.IntegerType()),
     T.StructField("alpha", T.DoubleType()), T.StructField("beta", T.DoubleType()),
-    T.StructField("gamma", T.DoubleType()), T.StructField("sigma", T.DoubleType()),
-    T.StructField("global_intercept", T.DoubleType()), T.StructField("global_slope", T.DoubleType()),
+    T.StructField("sigma", T.DoubleType()), T.StructField("intercept", T.DoubleType()),
     T.StructField("coefficients", T.ArrayType(T.DoubleType())), T.StructField("level", T.DoubleType()),
     T.StructField("slope", T.DoubleType()), T.StructField("season", T.ArrayType(T.DoubleType())),
     T.StructField("dates", T.ArrayType(T.DateType())), T.StructField("yhat", T.ArrayType(T.DoubleType())),
@@ -197,21 +167,21 @@ MODEL_SCHEMA = T.StructType([
 
 
 def fit_models(frame: DataFrame, keys: Sequence[str], damping_col: str | None = None,
-               damping: float = DEFAULT_DAMPING, regressors: Sequence[str] = REGRESSORS) -> DataFrame:
+               damping: float = DEFAULT_DAMPING, regressors: Sequence[str] = REGRESSORS,
+               tasks: Sequence[str] | None = None) -> DataFrame:
     """One fitted-model row per group of ``keys`` (and ``damping_col`` when given).
 
     ``frame`` has ``keys``, ``date``, ``value``, the regressor flags and
     ``is_train``; rows with ``is_train`` and a value are fitted, the others
     are predicted (they must be the days following the training days).
 
-    Tasks are keyed by the first key (the series) and the damping value;
-    each task fits all of that series' remaining key groups (such as
-    backtest folds) in turn, which keeps per-task overhead low while the
-    fits still spread over series and grid values.
+    Every group is a task of its own unless ``tasks`` names the columns that key
+    the tasks; each task then fits its remaining key groups (such as a block of
+    backtest folds) in turn, which keeps per-task overhead low.
     """
     keys = list(keys)
-    outer = keys[:1] + ([damping_col] if damping_col else [])
-    inner = keys[1:]
+    outer = list(tasks or keys) + ([damping_col] if damping_col else [])
+    inner = [k for k in keys if k not in outer]
     group_keys = keys + ([damping_col] if damping_col else [])
     key_fields = [frame.schema[k] for k in group_keys]
     schema = T.StructType(key_fields + [f for f in MODEL_SCHEMA.fields if f.name != "damping" or not damping_col])
@@ -221,7 +191,7 @@ def fit_models(frame: DataFrame, keys: Sequence[str], damping_col: str | None =
     def fit_one(dates, values, is_train, weekday, flags, key_vals: dict, d: float) -> dict | None:
         train = is_train & ~np.isnan(values)
         future = ~is_train
-        if train.sum() < 2:
+        if not train.any():
             return None
         seed = int(hashlib.md5(repr(sorted((k, str(v)) for k, v in key_vals.items())).encode()).hexdigest()[:8], 16)
         res = fit_predict(values[train], weekday[train], flags[train], weekday[future], flags[future], d, seed)
@@ -229,15 +199,14 @@ def fit_models(frame: DataFrame, keys: Sequence[str], damping_col: str | None =
         row.update({"n_train": int(train.sum()), "dates": list(dates[future])})
         if not damping_col:
             row["damping"] = d
-        for name in ("alpha", "beta", "gamma", "sigma", "global_intercept", "global_slope", "coefficients",
-                     "level", "slope", "season"):
+        for name in ("alpha", "beta", "sigma", "intercept", "coefficients", "level", "slope", "season"):
             row[name] = res[name]
         for name in ("yhat", "lower", "upper", "trend", "seasonal", "regression"):
             row[name] = [float(v) for v in res[name]]
         return row
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        base = {k: pdf[k].iloc[0] for k in outer}
+        base = {k: pdf[k].iloc[0] for k in outer if k in group_keys}
         d = float(pdf[damping_col].iloc[0]) if damping_col else damping
         # Sort once by the inner keys and date, then fit each contiguous block.
         pdf = pdf.sort_values(inner + ["date"], kind="stable").reset_index(drop=True)
@@ -262,7 +231,7 @@ def fit_models(frame: DataFrame, keys: Sequence[str], damping_col: str | None =
                 rows.append(row)
         return pd.DataFrame(rows, columns=names)
 
-    cols = list(dict.fromkeys(group_keys + ["date", "value", "is_train", *regs]))
+    cols = list(dict.fromkeys(group_keys + outer + ["date", "value", "is_train", *regs]))
     # Fits are heavy on CPU and light on data: an explicit hash partitioning
     # keeps one task per group slot instead of letting the adaptive planner
     # coalesce the few megabytes of input into a single task.
@@ -294,6 +263,34 @@ def views_forecast(inputs: DataFrame, as_of, damping: float = DEFAULT_DAMPING) -
     return preds.select("series", "date", "yhat", "lower", "upper")
 
 
+def segment_series(feed: DataFrame, as_of, periods: int = 14, dimensions: Sequence[str] = ("os", "country"), events: dict | None = None) -> DataFrame:
+    """``forecast_inputs`` of feed DAU, views and likes for every value of each dimension, from that value's rows alone.
+
+    Users are first reduced to one row per day and value, so a hot segment is
+    counted by many tasks.  A null value is no segment.
+    """
+    as_of = to_date_value(as_of)
+    values = F.inline(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("dimension_value")) for d in dimensions]))
+    keys = ["dimension", "dimension_value"]
+    rows = before(feed, "time", as_of).select(event_date("time").alias("date"), "user_id", "action", values).where("dimension_value IS NOT NULL")
+    per_user = rows.groupBy(*keys, "date", "user_id").agg(F.count_if(F.col("action") == "view").alias("views"), F.count_if(F.col("action") == "like").alias("likes"))
+    daily = per_user.groupBy(*keys, "date").agg(F.count("user_id").alias("dau"), F.sum("views").alias("views"), F.sum("likes").alias("likes"))
+    grid = daily.groupBy(*keys).agg(F.min("date").alias("first")).select(
+        *keys, F.explode(F.sequence("first", date_lit(as_of + dt.timedelta(days=periods - 1)))).alias("date"))
+    filled = stack(grid.join(daily, [*keys, "date"], "left").na.fill(0), [*keys, "date"], ["dau", "views", "likes"], name="series")
+    return filled.select(*keys, "series", "date", F.when(F.col("date") < date_lit(as_of), F.col("value")).alias("value"), *event_flags("date", events))
+
+
+def segment_forecast_models(inputs: DataFrame, as_of, damping: float = DEFAULT_DAMPING) -> DataFrame:
+    """One fitted-model row per segment and series, however short its history."""
+    return fit_models(_with_train_flag(inputs, to_date_value(as_of)), SEGMENT_KEYS, damping=damping)
+
+
+def segment_forecast(models: DataFrame) -> DataFrame:
+    """The forecasts of the fitted segments; counts don't fall below 0."""
+    return explode_predictions(models, SEGMENT_KEYS).select(*SEGMENT_KEYS, "date", *[F.greatest(c, F.lit(0.0)).alias(c) for c in ("yhat", "lower", "upper")])
+
+
 def forecast_components(inputs: DataFrame, as_of, damping: float = DEFAULT_DAMPING) -> DataFrame:
     """Trend, seasonal and regression parts of each series' forecast, beside the point forecast."""
     preds = explode_predictions(views_forecast_models(inputs, as_of, damping), ["series"])
@@ -343,16 +340,16 @@ def backtest_predictions(inputs: DataFrame, splits: DataFrame, dampings: Sequenc
                          damping: float = DEFAULT_DAMPING) -> DataFrame:
     """Refit every (series, window, fold[, damping]) and return (keys..., date, y, p)."""
     framed = (splits.join(inputs, ["series", "date"], "inner")
-              .withColumn("is_train", F.col("role") == "train"))
-    keys = ["series", "window", "fold"]
+              .withColumn("is_train", F.col("role") == "train").withColumn("_block", F.floor(F.col("fold") / FOLDS_PER_TASK)))
+    keys, tasks = ["series", "window", "fold"], ["series", "window", "_block"]
     if dampings is not None:
         grid = inputs.sparkSession.createDataFrame([(float(d),) for d in dampings], "damping double")
         # The grid is a handful of values.
         framed = framed.crossJoin(F.broadcast(grid))
-        models = fit_models(framed, keys, damping_col="damping")
+        models = fit_models(framed, keys, damping_col="damping", tasks=tasks)
         keys = keys + ["damping"]
     else:
-        models = fit_models(framed, keys, damping=damping)
+        models = fit_models(framed, keys, damping=damping, tasks=tasks)
     preds = explode_predictions(models, keys).select(*keys, "date", F.col("yhat").alias("p"))
     actual = framed.where(~F.col("is_train")).select(*keys, "date", F.col("value").alias("y"))
     return preds.join(actual, [*keys, "date"], "inner")
@@ -437,6 +434,16 @@ def views_forecast_job(spark: SparkSession, tables_dir: str, as_of=None, periods
     return explode_predictions(models, ["series"]).select("series", "date", "yhat", "lower", "upper")
 
 
+def segment_forecast_job(spark: SparkSession, tables_dir: str, as_of=None, periods: int = 14, out_path: str | None = None) -> DataFrame:
+    """Forecast every os and country, storing one model row per segment and series."""
+    from pulsekit.session import materialize, output_dir
+    feed = read_table(spark, tables_dir, "feed_actions")
+    as_of = to_date_value(as_of) or day_after_last((feed, "time"))
+    out_path = out_path or output_dir(spark, tables_dir, f"models/segment_forecast/{as_of:%Y%m%d}")
+    segment_forecast_models(materialize(segment_series(feed, as_of, periods)), as_of).write.mode("overwrite").parquet(out_path)
+    return segment_forecast(spark.read.parquet(out_path))
+
+
 def forecast_components_job(spark: SparkSession, tables_dir: str, as_of=None, periods: int = 14) -> DataFrame:
     inputs, as_of = _inputs(spark, tables_dir, as_of, periods)
     return forecast_components(inputs, as_of)

@@ -128,17 +128,22 @@ def merge_assignments(unit_rows: DataFrame, late_rows: DataFrame) -> DataFrame:
     return unit_rows.unionByName(late_rows).distinct()
 
 
-def updated_units(groups: DataFrame, active: DataFrame, checks: DataFrame, late: DataFrame | None = None,
-                  experiment: str = PAY_EXPERIMENT) -> DataFrame:
-    """The unit table with the late assignments merged in: the 'added' batch and, if given, the rows of ``late``.
+def store_assignments(rows: DataFrame, path: str) -> DataFrame:
+    """Add the rows that the assignment table at ``path`` lacks, creating it at first, and return the whole table.
 
-    ``late`` is read by column position.  A student whom the late rows put into a second arm is left out.
+    Rows are only ever appended, so a stopped run loses none, and storing the same rows again adds nothing.
     """
-    added = groups.where((F.col("experiment") == experiment) & (F.col("batch") == "added")).select("student_id", "grp")
-    rows = merge_assignments(assignments(groups, experiment, ["initial"]), positional_assignments(added))
-    if late is not None:
-        rows = merge_assignments(rows, positional_assignments(late))
-    return population_from(rows, active, checks)
+    from pyspark.errors import AnalysisException
+    from pulsekit.session import materialize
+    spark = rows.sparkSession
+    try:
+        rows = rows.subtract(spark.read.parquet(path))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = rows.distinct()
+    materialize(rows).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def refresh_payment_metrics(initial: DataFrame, updated: DataFrame) -> DataFrame:
@@ -247,18 +252,27 @@ def proportions_z_test_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_payment_metrics_job(spark: SparkSession, tables_dir: str, late_file: str | None = None,
-                                units_path: str | None = None) -> DataFrame:
-    """Merge late assignments, a CSV file of (student, arm) included if given, and compare the metrics.
-
-    The updated unit table is written once and measured from there; with
-    ``units_path``, a folder that must not exist yet, it is kept under that name.
+                                out_dir: str | None = None) -> DataFrame:
+    """Upsert late assignments into the unit table and compare the metrics before and after.
+
+    Late are the 'added' batch and, if given, a CSV file of (student, arm), both
+    read by column position.  ``out_dir`` is the folder that
+    :func:`experiment_population_job` fills: its assignments gain the late ones,
+    and its unit table is replaced by that of all assignments so far.  A student
+    whom they put into two arms leaves it.  Without ``out_dir`` a new folder is filled.
     """
-    from pulsekit.session import materialize
-    tables = _pay(spark, tables_dir)
-    updated = materialize(updated_units(*tables, read_assignment_csv(spark, late_file) if late_file else None))
-    if units_path:
-        updated.write.parquet(units_path)
-    return refresh_payment_metrics(experiment_population(*tables, batches=["initial"]), updated)
+    import os
+    import uuid
+    from pulsekit.session import output_dir
+    groups, active, checks = _pay(spark, tables_dir)
+    out_dir = out_dir or output_dir(spark, tables_dir, f"payments/{uuid.uuid4().hex}")
+    added = groups.where((F.col("experiment") == PAY_EXPERIMENT) & (F.col("batch") == "added")).select("student_id", "grp")
+    rows = merge_assignments(assignments(groups, PAY_EXPERIMENT, ["initial"]), positional_assignments(added))
+    if late_file:
+        rows = merge_assignments(rows, positional_assignments(read_assignment_csv(spark, late_file)))
+    stored = store_assignments(rows, os.path.join(out_dir, "assignments"))
+    population_from(stored, active, checks).write.mode("overwrite").parquet(os.path.join(out_dir, "units"))
+    return refresh_payment_metrics(experiment_population(groups, active, checks, batches=["initial"]), spark.read.parquet(os.path.join(out_dir, "units")))
 
 
 def diligent_students_job(spark: SparkSession, tables_dir: str, min_correct: int = 20, month=None) -> DataFrame:

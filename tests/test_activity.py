@@ -125,3 +125,17 @@ def test_a_day_without_rows_replaces_what_was_published(spark, scratch):
     for feed, rows in ((none[0], 0), (some, 3), (none[0], 0)):
         activity.publish_slices(activity.daily_slices(feed, none[1], day), path, day)
         assert activity.read_published(spark, path, day).count() == rows
+
+
+def test_an_emptied_day_has_no_rows_for_any_reader(spark, scratch):
+    rows = [(1, 1, "view", dt.datetime(2026, 9, d, 8), 0, 30, "x", "y", "iOS", "ads", 1) for d in (1, 2, 3)]
+    feed = spark.createDataFrame(rows, SCHEMAS["feed_actions"])
+    messages = spark.createDataFrame([], SCHEMAS["message_actions"])
+    path = os.path.join(scratch, "slices")
+    activity.publish_slices(activity.daily_slices(feed, messages, "2026-09-01", "2026-09-03"), path, "2026-09-01", "2026-09-03")
+    for _ in range(2):
+        late = feed.where("day(time) <> 2")
+        activity.publish_slices(activity.daily_slices(late, messages, "2026-09-02"), path, "2026-09-02")
+        stored = spark.read.parquet(path)
+        assert sorted({str(r.event_date) for r in stored.collect()}) == ["2026-09-01", "2026-09-03"]
+        assert stored.count() == 6 and activity.read_published(spark, path, "2026-09-02").count() == 0

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from pulsekit.plans import forecast as FC
+from pulsekit.sources import read_table
 
 
 def series_frame(spark, days=120, horizon=14):
@@ -139,3 +142,47 @@ def test_holdout_covers_every_later_known_day(spark):
     assert list(out["date"]) == list(later["date"])
     assert np.allclose(out["actual"].to_numpy(), later["value"].to_numpy())
     assert (out["lower"] <= out["yhat"]).all() and (out["yhat"] <= out["upper"]).all()
+
+
+def naive(known, horizon=14):
+    return np.tile(known[-7:], 2)[:horizon]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_forecasts_keep_close_to_repeating_the_last_week(spark, data_root, scale):
+    """With 14 known days held back, no series errs by more than 1.2 times the error of repeating the week before."""
+    tables = os.path.join(data_root, scale)
+    inputs, as_of = FC._inputs(spark, tables)
+    cutoff = as_of - dt.timedelta(days=14)
+    for series, rows in FC.holdout_forecast(inputs, cutoff).toPandas().sort_values("date").groupby("series"):
+        known = inputs.where((F.col("series") == series) & (F.col("date") < cutoff)).orderBy("date").toPandas()["value"].to_numpy()
+        actual = rows["actual"].to_numpy()
+        assert smape(actual, rows["yhat"].to_numpy()) <= 1.2 * smape(actual, naive(known)), series
+
+    feed = read_table(spark, tables, "feed_actions")
+    frame = FC.segment_series(feed, as_of).toPandas()
+    models = FC.segment_forecast_models(FC.segment_series(feed, cutoff), cutoff)
+    predicted = {key: rows.sort_values("date")["yhat"].to_numpy() for key, rows in FC.segment_forecast(models).toPandas().groupby(FC.SEGMENT_KEYS)}
+    errors = []
+    for key, rows in frame.groupby(FC.SEGMENT_KEYS):
+        values = rows.sort_values("date").set_index("date")["value"].dropna()
+        known, actual = values[values.index < cutoff].to_numpy(), values[values.index >= cutoff].to_numpy()
+        if len(known) >= 60 and known.mean() >= 5:
+            errors.append((smape(actual, predicted[key]), smape(actual, naive(known))))
+    ours, repeated = np.mean(errors, axis=0)
+    assert ours <= 1.2 * repeated
+
+
+def test_every_segment_gets_a_forecast_however_short(spark):
+    day = dt.datetime(2026, 9, 1, 9)
+    rows = [(u, "view", day + dt.timedelta(days=d), "iOS", "A") for u in range(3) for d in range(20)]
+    rows += [(9, "like", day + dt.timedelta(days=19), None, "B"), (9, "like", day + dt.timedelta(days=19), "", "B")]
+    feed = spark.createDataFrame(rows, "user_id long, action string, time timestamp_ntz, os string, country string")
+    as_of = dt.date(2026, 9, 21)
+    inputs = FC.segment_series(feed, as_of)
+    got = FC.segment_forecast(FC.segment_forecast_models(inputs, as_of)).toPandas()
+    assert {(d, v) for d, v in zip(got["dimension"], got["dimension_value"])} == {("os", "iOS"), ("os", ""), ("country", "A"), ("country", "B")}
+    assert len(got) == 4 * 3 * 14 and not got.isna().any().any()
+    assert ((got["lower"] <= got["yhat"]) & (got["yhat"] <= got["upper"]) & (got["lower"] >= 0)).all()
+    steady = got[(got["dimension_value"] == "iOS") & (got["series"] == "dau")]
+    assert np.allclose(steady["yhat"], 3, rtol=0.02)

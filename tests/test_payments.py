@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pulsekit.plans.payments import refresh_payment_metrics_job
+from pulsekit.plans.payments import experiment_population_job, refresh_payment_metrics_job
 
 
 def test_late_file_updates_units_and_metrics(spark, scratch):
@@ -22,8 +22,17 @@ def test_late_file_updates_units_and_metrics(spark, scratch):
     result = refresh_payment_metrics_job(spark, scratch)
     assert {tuple(r) for r in result.collect()} == initial | {("all", "A", 1, 1.0, 10.0, 10.0), ("all", "B", 2, 0.5, 6.0, 12.0)}
 
-    for run in ("first", "second"):  # the same file again changes nothing
-        result = refresh_payment_metrics_job(spark, scratch, late, f"{scratch}/{run}")
+    tables = f"{scratch}/payments"
+    units = lambda: {(r.student_id, r.grp, r.active, r.rev) for r in spark.read.parquet(f"{tables}/units").collect()}
+    experiment_population_job(spark, scratch, tables)
+    assert units() == {(1, "A", True, 10.0), (2, "B", True, 0.0), (3, "B", True, 12.0)}
+    for _ in range(2):  # the same file again changes nothing
+        result = refresh_payment_metrics_job(spark, scratch, late, tables)
         assert {tuple(r) for r in result.collect()} == initial | {("all", "A", 2, 0.5, 5.0, 10.0), ("all", "B", 1, 1.0, 12.0, 12.0)}
-        units = spark.read.parquet(f"{scratch}/{run}").collect()
-        assert {(r.student_id, r.grp, r.active, r.rev) for r in units} == {(1, "A", True, 10.0), (3, "B", True, 12.0), (4, "A", True, 0.0)}
+        assert units() == {(1, "A", True, 10.0), (3, "B", True, 12.0), (4, "A", True, 0.0)}
+        assert spark.read.parquet(f"{tables}/assignments").count() == 5
+
+    with open(late, "w") as f:  # a second file keeps what the first one brought
+        f.write("id,arm\n6,B\n")
+    refresh_payment_metrics_job(spark, scratch, late, tables)
+    assert units() == {(1, "A", True, 10.0), (3, "B", True, 12.0), (4, "A", True, 0.0), (6, "B", False, 0.0)}
