@@ -26,7 +26,8 @@ from pulsekit.session import materialize
 FILTERS = "ABCDE"
 REPEATED, GOOD, TOXIC = 16, 32, 64
 FILES_PER_BATCH = 100
-_ROWS = "digest binary, doc_id long, settled boolean, part string, code int, n long"
+_TEXTS_PER_KEY = 64  # texts whose state is kept and updated together
+_ROWS = "key long, digest string, doc_id long, settled boolean, part string, code int, n long"
 _COUNTS = "part string, code int, n long"
 
 
@@ -46,36 +47,43 @@ def _settle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         repeated = ~f["settled"] & (f["doc_id"] > least)
         f["code"] |= repeated * REPEATED
         f["settled"] |= repeated
-        done = f[f["settled"]].groupby(["part", "code"], as_index=False).agg(digest=("digest", "first"), n=("n", "sum"))
-        held = f[~f["settled"]].groupby(["digest", "doc_id", "part", "code"], as_index=False)["n"].sum()
-        yield pd.concat([held.assign(settled=False), done.assign(settled=True, doc_id=0)])[["digest", "doc_id", "settled", "part", "code", "n"]].astype(
-            {"doc_id": "int64", "code": "int32", "n": "int64", "settled": bool})
+        done = f[f["settled"]].groupby(["part", "code"], as_index=False).agg(key=("key", "first"), n=("n", "sum"))
+        held = f[~f["settled"]].groupby(["key", "digest", "doc_id", "part", "code"], as_index=False)["n"].sum()
+        yield pd.concat([held.assign(settled=False), done.assign(settled=True, digest="", doc_id=0)])[["key", "digest", "doc_id", "settled", "part", "code", "n"]].astype(
+            {"key": "int64", "doc_id": "int64", "code": "int32", "n": "int64", "settled": bool})
 
 
 def _book(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Changes of the counters that one text's new documents cause; the state holds its smallest id and their counts."""
-    least, held = None, Counter()
-    if state.exists:
-        least, stored = state.get
-        held = Counter({(part, code): n for part, code, n in json.loads(stored)})
+    """Changes of the counters that new documents cause.
+
+    The state holds, for each text of the key, its smallest id and the counts
+    of the documents with that id.
+    """
+    texts = json.loads(state.get[0]) if state.exists else {}
     changes: Counter = Counter()
     for f in frames:
-        for doc_id, settled, part, code, n in zip(*(f[c].tolist() for c in ("doc_id", "settled", "part", "code", "n"))):
+        for digest, doc_id, settled, part, code, n in zip(*(f[c].tolist() for c in ("digest", "doc_id", "settled", "part", "code", "n"))):
             if settled:
                 changes[part, code] += n
-            elif least is not None and doc_id > least:
+                continue
+            least, held = texts.get(digest, (doc_id, []))
+            if doc_id > least:
                 changes[part, code | REPEATED] += n
+                continue
+            if doc_id < least:
+                for p, c, times in held:
+                    changes[p, c] -= times
+                    changes[p, c | REPEATED] += times
+                held = []
+            same = next((h for h in held if h[:2] == [part, code]), None)
+            if same:
+                same[2] += n
             else:
-                if least is not None and doc_id < least:
-                    for (p, c), times in held.items():
-                        changes[p, c] -= times
-                        changes[p, c | REPEATED] += times
-                    held.clear()
-                least = doc_id
-                held[part, code] += n
-                changes[part, code] += n
-    if least is not None:
-        state.update((least, json.dumps([[p, c, n] for (p, c), n in held.items()])))
+                held.append([part, code, n])
+            texts[digest] = (doc_id, held)
+            changes[part, code] += n
+    if texts:
+        state.update((json.dumps(texts),))
     yield pd.DataFrame([(p, c, n) for (p, c), n in changes.items() if n], columns=["part", "code", "n"])
 
 
@@ -85,19 +93,23 @@ def count_masks(spark: SparkSession, documents_path: str, labels: DataFrame, out
     ``out_dir`` keeps the stream's progress, its state and one table of changes
     for each batch of files, written anew if the batch is repeated.
     """
-    changes = os.path.join(out_dir, "changes")
+    changes, layout = os.path.join(out_dir, "changes"), os.path.join(out_dir, "layout")
+    # the number of keys follows the first run's documents and then stays, as the state is stored by key
+    spark.read.schema("doc_id long").option("recursiveFileLookup", "true").parquet(documents_path).agg(
+        F.ceil((F.count(F.lit(1)) + 1) / _TEXTS_PER_KEY).alias("keys")).write.mode("ignore").parquet(layout)
+    keys = spark.read.parquet(layout).first()[0]
     marks = materialize(labels.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_labelled")).agg(
         (F.when(F.max(F.when(F.col("quality") == 1, 1)) == 1, GOOD).otherwise(0)
          + F.when(F.max(F.when(F.col("toxic") == 1, 1)) == 1, TOXIC).otherwise(0)).alias("_marks")))
     text = F.coalesce("text", F.lit(""))
     docs = (spark.readStream.schema("doc_id long, text string, lang string").option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", "true").parquet(documents_path)
-            .select("doc_id", F.unhex(F.sha2(text, 256)).alias("digest"), F.coalesce("lang", F.lit("")).alias("part"), failed_filters(text).alias("_fails")))
+            .select("doc_id", F.sha2(text, 256).alias("digest"), F.coalesce("lang", F.lit("")).alias("part"), failed_filters(text).alias("_fails")))
     rows = docs.join(marks, docs["doc_id"] == marks["_labelled"], "left").select(
-        "digest", F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.isnull("doc_id").alias("settled"), "part",
+        F.pmod(F.xxhash64("digest"), F.lit(keys)).alias("key"), "digest", F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.isnull("doc_id").alias("settled"), "part",
         (F.col("_fails") + F.coalesce("_marks", F.lit(0))).cast("int").alias("code"), F.lit(1).cast("long").alias("n"))
-    booked = rows.mapInPandas(_settle, _ROWS).groupBy("digest").applyInPandasWithState(
-        _book, _COUNTS, "doc_id long, held string", "append", "NoTimeout")
+    booked = rows.mapInPandas(_settle, _ROWS).groupBy("key").applyInPandasWithState(
+        _book, _COUNTS, "texts string", "append", "NoTimeout")
 
     def store(batch: DataFrame, number: int) -> None:
         batch.groupBy("part", "code").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(os.path.join(changes, f"batch={number}"))
