@@ -27,11 +27,6 @@ def month_start(d) -> Column:
     return F.trunc(F.to_date(col_(d)), "month")
 
 
-def weekday_monday0(d) -> Column:
-    """Weekday with Monday 0 and Sunday 6."""
-    return F.weekday(F.to_date(col_(d)))
-
-
 def floor_days_between(start, end) -> Column:
     """Whole 24-hour units from ``start`` to ``end``, floored (negative when earlier).
 
@@ -45,8 +40,3 @@ def floor_days_between(start, end) -> Column:
 def slot_start(ts, minutes: int = 15) -> Column:
     """Start of the ``minutes``-long slot, aligned to the hour, that contains ``ts``."""
     return F.window(col_(ts), f"{minutes} minutes").start
-
-
-def as_date(value):
-    """Accept a ``datetime.date`` or ISO text and return ISO text for literals."""
-    return None if value is None else str(value)

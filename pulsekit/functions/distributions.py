@@ -52,10 +52,3 @@ def normal_two_sided_p(z) -> Column:
     z = col_(z).cast("double")
     call = F.reflect(F.lit(_ERF), F.lit("erfc"), F.abs(z) / math.sqrt(2.0)).cast("double")
     return F.when(_finite(z), F.least(call, F.lit(1.0)))
-
-
-def normal_cdf(z) -> Column:
-    """Standard normal distribution function."""
-    z = col_(z).cast("double")
-    call = F.reflect(F.lit(_ERF), F.lit("erfc"), -z / math.sqrt(2.0)).cast("double")
-    return F.when(_finite(z), call / 2.0)

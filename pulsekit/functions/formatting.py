@@ -22,7 +22,3 @@ def signed_percent(c, places: int = 2) -> Column:
     """'+12.50%' / '-3.00%', or 'no data' for NULL."""
     v = F.bround(col_(c).cast("double"), places)
     return F.when(v.isNotNull(), F.format_string(f"%+.{places}f%%", v)).otherwise(F.lit("no data"))
-
-
-def hh_mm(ts) -> Column:
-    return F.date_format(col_(ts), "HH:mm")

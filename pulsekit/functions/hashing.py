@@ -26,11 +26,6 @@ def hex_mod(digest, n: int) -> Column:
     return acc.cast("int")
 
 
-def md5_mod(text, n: int) -> Column:
-    """MD5 digest of ``text`` as an unsigned 128-bit integer, modulo ``n`` (see :func:`hex_mod`)."""
-    return hex_mod(F.md5(col_(text)), n)
-
-
 def salted_digest(id_col, salt: str) -> Column:
     """MD5 hex digest of the text ``'<id>-<salt>'`` (id in decimal)."""
     return F.md5(F.concat(col_(id_col).cast("string"), F.lit(f"-{salt}")))
@@ -96,13 +91,3 @@ def xxhash_bucket(id_col, buckets: int, seed: int = 0) -> Column:
         return result.astype("Int32")
 
     return _bucket(col_(id_col).cast("long"))
-
-
-def uniform_hash(*parts) -> Column:
-    """A uniform number in [0, 1) from a hash of the given columns.
-
-    Used for seeded, reproducible random draws: the same (seed, replicate,
-    unit) always gives the same number, on any cluster layout.
-    """
-    h = F.xxhash64(*[col_(p) for p in parts])
-    return (F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53))

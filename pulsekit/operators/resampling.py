@@ -1,53 +1,47 @@
 """Seeded resampling: the Poisson bootstrap and repeated without-replacement draws.
 
-Random numbers come from hashes of (seed, replicate, unit) or from NumPy
-generators seeded by (seed, replicate, arm), so the same seed gives the same
+Random numbers come from NumPy generators seeded by the seed and the rows' own
+values or by (seed, replicate, arm), so the same seed gives the same
 rows on any cluster layout and after any task retry.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulsekit.functions.hashing import uniform_hash
 from pulsekit.operators.ranks import prefix_sums
 
 
-def poisson1_from_uniform(u: Column, max_k: int = 20) -> Column:
-    """Poisson(1) variate by inverse CDF: the number of CDF steps at or below ``u``.
-
-    Steps beyond ``max_k`` carry probability below 1e-19.
-    """
-    cdf, total = [], 0.0
-    for k in range(max_k + 1):
-        total += math.exp(-1.0) / math.factorial(k)
-        cdf.append(total)
-    w = F.lit(0)
-    for c in cdf:
-        w = w + (u >= F.lit(c)).cast("int")
-    return w
-
-
-def poisson_bootstrap(units: DataFrame, arm: str, num: str, den: str, unit: str, replicates: int = 2000,
-                      seed: int = 0) -> DataFrame:
+def poisson_bootstrap(units: DataFrame, arm: str, num: str, den: str, replicates: int = 2000, seed: int = 0) -> DataFrame:
     """Per (arm, replicate): sum(w * num) / sum(w * den) with independent w ~ Poisson(1) per unit.
 
-    Each unit is exploded into its replicates and aggregated straight away,
-    so the partial aggregate leaves one row per (arm, replicate) per task.
+    The weights of k units with the same values add up to one Poisson(k) draw,
+    so the work grows with the distinct values of an arm, not with its units.
+    Draws are seeded by these values, and tasks add them up before the shuffle.
     """
-    reps = units.select(arm, unit, num, den, F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    w = poisson1_from_uniform(uniform_hash(F.lit(seed), F.col("replicate"), F.col(unit)))
-    weighted = reps.select(arm, "replicate", (w * F.col(num)).alias("_n"), (w * F.col(den)).alias("_d"))
-    return (weighted.groupBy(arm, "replicate")
-            .agg(F.try_divide(F.sum("_n").cast("double"), F.sum("_d").cast("double")).alias("ctr"))
-            .select(arm, F.col("replicate").cast("int").alias("replicate"), "ctr"))
+    alike = units.groupBy(arm, num, den).agg(F.count(F.lit(1)).alias("_units"))
+
+    def draw(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict = {}
+        for f in frames:
+            for label, x, y, k in zip(f[arm], f[num], f[den], f["_units"]):
+                digest = hashlib.md5(repr((seed, str(label), int(x), int(y))).encode()).digest()
+                weights = np.random.default_rng(int.from_bytes(digest, "little")).poisson(k, replicates)
+                total = sums.setdefault(label, np.zeros((2, replicates), np.int64))
+                total += weights * np.array([[int(x)], [int(y)]])
+        for label, (n, d) in sums.items():
+            yield pd.DataFrame({arm: label, "replicate": np.arange(1, replicates + 1, dtype=np.int32), "_n": n, "_d": d})
+
+    schema = T.StructType([units.schema[arm], T.StructField("replicate", T.IntegerType()), T.StructField("_n", T.LongType()), T.StructField("_d", T.LongType())])
+    return (alike.mapInPandas(draw, schema).groupBy(arm, "replicate")
+            .agg(F.try_divide(F.sum("_n").cast("double"), F.sum("_d")).alias("ctr")))
 
 
 def index_units(units: DataFrame, arm: str, unit: str, carry: Sequence[str] = ()) -> DataFrame:

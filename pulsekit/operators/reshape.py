@@ -20,22 +20,6 @@ def rows_at_max(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame
     return joined.where(F.col(column) == F.col("_best")).drop("_best")
 
 
-def top_k(df: DataFrame, order: Sequence[Column], k: int, by: Sequence[str] = (), rank_col: str | None = None) -> DataFrame:
-    """The first ``k`` rows by ``order``; per group of ``by`` when given.
-
-    Without ``by`` this is a per-task top-k merged on one task (k rows per
-    task); with ``by`` it is a window whose row limit Spark pushes below the
-    shuffle.  ``order`` must make the order total (end with a key) so ties
-    are deterministic.
-    """
-    by = list(by)
-    if not by and rank_col is None:
-        return df.orderBy(*order).limit(k)
-    w = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy(*order)
-    ranked = df.withColumn(rank_col or "_pos", F.row_number().over(w)).where(F.col(rank_col or "_pos") <= k)
-    return ranked if rank_col else ranked.drop("_pos")
-
-
 def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = (), bin_col: str = "bin") -> DataFrame:
     """Counts of ``value`` in ``bins`` equal-width bins over its overall range, every (group, bin) listed.
 
@@ -68,11 +52,3 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     return (counts.crossJoin(F.broadcast(total))
             .select(column, "count", (F.col("count") / F.col("_all")).alias("share"))
             .orderBy(F.desc("count"), F.asc(column)))
-
-
-def pivot_wide(df: DataFrame, index: Sequence[str], column: str, value: str, values: Sequence, fill=None) -> DataFrame:
-    """Long to wide with a fixed list of column values (no extra pass to discover them)."""
-    wide = df.groupBy(*index).pivot(column, list(values)).agg(F.first(value))
-    if fill is None:
-        return wide
-    return wide.select(*index, *[F.coalesce(F.col(str(v)), F.lit(fill)).alias(str(v)) for v in values])

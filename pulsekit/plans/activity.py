@@ -116,6 +116,25 @@ def app_daily_report(feed: DataFrame, messages: DataFrame, as_of) -> DataFrame:
     return wide.select(F.inline(F.array(*rows)))
 
 
+#: The morning report's lines: metric and its label.
+REPORT_LABELS = {"dau": "DAU", "messages": "Отправлено сообщений", "senders": "Отправители", "receivers": "Получатели",
+                 "views": "Просмотры", "likes": "Лайки", "ctr": "CTR"}
+
+
+def app_report_digest(report: DataFrame) -> DataFrame:
+    """The morning report as one text, from :func:`app_daily_report` rows: each value with its change on the day before."""
+    line = lambda metric: F.max(F.when(F.col("metric") == metric, F.struct(
+        F.coalesce("current", F.lit(0.0)).alias("value"), F.when(F.col("previous") != 0, 100 * (F.coalesce("current", F.lit(0.0)) - F.col("previous")) / F.col("previous")).alias("change"))))
+    wide = report.groupBy("report_date").agg(*[line(m).alias(m) for m in REPORT_LABELS])
+    lines = [F.concat(F.lit("*Ежедневный отчет* (за "), F.date_format("report_date", "yyyy-MM-dd"), F.lit("):"))]
+    for metric, label in REPORT_LABELS.items():
+        value, change = F.col(metric)["value"], F.col(metric)["change"]
+        text = F.concat(fixed(100 * value, 2), F.lit("%")) if metric == "ctr" else value.cast("long").cast("string")
+        signed = F.concat(F.when(change < 0, "-").otherwise("+"), fixed(F.abs(change), 1), F.lit("% д/д"))
+        lines.append(F.concat(F.lit(f"{label}: "), text, F.lit(" ("), F.coalesce(signed, F.lit("нет данных")), F.lit(")")))
+    return wide.select("report_date", F.concat_ws("\n", *lines).alias("message"))
+
+
 def app_daily_digest(report: DataFrame) -> DataFrame:
     """One text message from :func:`app_daily_report` rows (metric order as in the report)."""
     order = F.array(*[F.lit(m) for m in APP_METRICS])
@@ -382,6 +401,19 @@ def app_daily_digest_job(spark: SparkSession, tables_dir: str, as_of=None) -> Da
     return app_daily_digest(app_daily_report(feed, messages, as_of))
 
 
+def app_report_digest_job(spark: SparkSession, tables_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Deliver the morning report: ``out_dir/message`` holds its text, ``out_dir/history`` all daily metrics as CSV with a header."""
+    from pulsekit.session import materialize, output_dir
+    from pulsekit.sources.files import sink_csv, sink_text
+    feed, messages = _tables(spark, tables_dir)
+    as_of = to_date_value(as_of) or day_after_last((feed, "time"), (messages, "time"))
+    out_dir = out_dir or output_dir(spark, tables_dir, f"reports/app_digest/{as_of:%Y%m%d}")
+    digest = materialize(app_report_digest(app_daily_report(feed, messages, as_of)))
+    sink_text(digest, "message", f"{out_dir}/message")
+    sink_csv(daily_app_metrics(feed, messages).orderBy("event_date"), f"{out_dir}/history", header=True)
+    return digest
+
+
 def app_week_over_week_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     feed, messages = _tables(spark, tables_dir)
     as_of = as_of or day_after_last((feed, "time"), (messages, "time"))

@@ -8,12 +8,14 @@ size grows with the time span scored, never with the number of events.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsekit.functions.dates import slot_start
-from pulsekit.plans.common import stack, to_ts_value, ts_lit
+from pulsekit.plans.common import by_segment, stack, to_ts_value, ts_lit
+from pulsekit.session import output_dir
 from pulsekit.sources.tables import read_table
 
 SLOT_METRICS = ["users_feed", "views", "likes", "ctr", "users_message", "messages_sent"]
@@ -21,26 +23,26 @@ SLOT_COLUMNS = ["ts", "users_feed", "views", "likes", "ctr", "users_message", "m
 ALERT_COLUMNS = ["metric", "ts", "current", "previous", "drop_pct", "up", "low"]
 
 
-def finish_slots(feed_slots: DataFrame, message_slots: DataFrame) -> DataFrame:
+def finish_slots(feed_slots: DataFrame, message_slots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Join per-slot feed and message counters and add CTR in percent, date and 'HH:mm'."""
-    return (feed_slots.join(message_slots, "ts", "left")
-            .select("ts", "users_feed", "views", "likes",
+    return (feed_slots.join(message_slots, [*by, "ts"], "left")
+            .select(*by, "ts", "users_feed", "views", "likes",
                     F.bround(F.try_divide(F.col("likes") * 100.0, F.col("views")), 2).alias("ctr"),
                     F.coalesce(F.col("users_message"), F.lit(0)).cast("long").alias("users_message"),
                     F.coalesce(F.col("messages_sent"), F.lit(0)).cast("long").alias("messages_sent"),
                     F.to_date("ts").alias("date"), F.date_format("ts", "HH:mm").alias("hm")))
 
 
-def slot_table(feed: DataFrame, messages: DataFrame, minutes: int = 15) -> DataFrame:
-    """Slot metrics for every slot with feed rows in the given inputs."""
-    f = (feed.select(slot_start("time", minutes).alias("ts"), "user_id", "action")
-         .groupBy("ts").agg(F.count_distinct("user_id").alias("users_feed"),
+def slot_table(feed: DataFrame, messages: DataFrame, minutes: int = 15, by: Sequence[str] = ()) -> DataFrame:
+    """Slot metrics for every slot with feed rows in the given inputs, within each group of ``by``."""
+    f = (feed.select(*by, slot_start("time", minutes).alias("ts"), "user_id", "action")
+         .groupBy(*by, "ts").agg(F.count_distinct("user_id").alias("users_feed"),
                             F.count_if(F.col("action") == "view").alias("views"),
                             F.count_if(F.col("action") == "like").alias("likes")))
-    m = (messages.select(slot_start("time", minutes).alias("ts"), "user_id")
-         .groupBy("ts").agg(F.count_distinct("user_id").alias("users_message"),
+    m = (messages.select(*by, slot_start("time", minutes).alias("ts"), "user_id")
+         .groupBy(*by, "ts").agg(F.count_distinct("user_id").alias("users_message"),
                             F.count(F.lit(1)).alias("messages_sent")))
-    return finish_slots(f, m)
+    return finish_slots(f, m, by)
 
 
 def slot_window(as_of, minutes: int = 15) -> tuple[dt.datetime, dt.datetime]:
@@ -63,33 +65,33 @@ def slot_metrics(feed: DataFrame, messages: DataFrame, as_of, minutes: int = 15)
     return slot_table(cut(feed), cut(messages), minutes)
 
 
-def iqr_bands(slots: DataFrame, a: float = 6.0, n: int = 4, centered: bool = True) -> DataFrame:
+def iqr_bands(slots: DataFrame, a: float = 6.0, n: int = 4, centered: bool = True, by: Sequence[str] = ()) -> DataFrame:
     """Bands per (metric, ts): quartiles of the previous ``n`` rows widened by ``a`` IQRs, then smoothed.
 
     The raw band is NULL until ``n`` previous values exist.  Smoothing is the
     mean over rows -(n//2) .. (n-1)//2 when ``centered`` (one row ahead at
     n = 4), or over rows -(n//2) .. 0, which is what the newest row sees.
     """
-    long = stack(slots, ["ts"], SLOT_METRICS)
-    w = Window.partitionBy("metric").orderBy("ts")
+    long = stack(slots, [*by, "ts"], SLOT_METRICS)
+    w = Window.partitionBy(*by, "metric").orderBy("ts")
     prev = w.rowsBetween(-n, -1)
     q25 = F.percentile("value", 0.25).over(prev)
     q75 = F.percentile("value", 0.75).over(prev)
     full = F.count("value").over(prev) == n
-    banded = long.select("metric", "ts", "value", F.lag("value").over(w).alias("previous"),
+    banded = long.select(*by, "metric", "ts", "value", F.lag("value").over(w).alias("previous"),
                          F.when(full, q75 + a * (q75 - q25)).alias("raw_up"),
                          F.when(full, q25 - a * (q75 - q25)).alias("raw_low"))
     smooth = w.rowsBetween(-(n // 2), (n - 1) // 2 if centered else 0)
-    return banded.select("metric", "ts", "value", "previous", F.avg("raw_up").over(smooth).alias("up"),
+    return banded.select(*by, "metric", "ts", "value", "previous", F.avg("raw_up").over(smooth).alias("up"),
                          F.avg("raw_low").over(smooth).alias("low"))
 
 
-def alerts_from_bands(bands: DataFrame) -> DataFrame:
-    """Rows whose value lies strictly outside a non-NULL band, with the fall relative to the previous row."""
-    outside = (F.col("value") > F.col("up")) | (F.col("value") < F.col("low"))
+def alerts_from_bands(bands: DataFrame, by: Sequence[str] = (), margin: float = 0.0) -> DataFrame:
+    """Rows whose value lies outside a non-NULL band by more than ``margin``, with the fall relative to the previous row."""
+    outside = (F.col("value") > F.col("up") + margin) | (F.col("value") < F.col("low") - margin)
     drop = F.when(F.col("previous") != 0,
                   F.bround(F.lit(100.0) * (F.lit(1.0) - F.try_divide(F.col("value"), F.col("previous"))), 2))
-    return bands.where(outside).select("metric", "ts", F.col("value").alias("current"), "previous",
+    return bands.where(outside).select(*by, "metric", "ts", F.col("value").alias("current"), "previous",
                                        drop.alias("drop_pct"), "up", "low")
 
 
@@ -98,6 +100,16 @@ def anomaly_replay(slots: DataFrame, a: float = 6.0, n: int = 4) -> DataFrame:
     return alerts_from_bands(iqr_bands(slots, a, n, centered=False))
 
 
+def segment_anomaly_alerts(feed: DataFrame, messages: DataFrame, dimensions: Sequence[str] = ("os", "country"), a: float = 6.0, n: int = 4) -> DataFrame:
+    """What :func:`anomaly_replay` finds in each value of each dimension on its own, in one job.
+
+    A message belongs to its sender's segment.  A value within rounding error of a bound doesn't alert.
+    """
+    by = ["dimension", "dimension_value"]
+    slots = slot_table(by_segment(feed, dimensions), by_segment(messages, dimensions), by=by)
+    return alerts_from_bands(iqr_bands(slots, a, n, centered=False, by=by), by, margin=1e-9)
+
+
 def slot_anomaly_alerts(slots: DataFrame, a: float = 6.0, n: int = 4) -> DataFrame:
     """Alerts for the latest slot only, judged as the 15-minute job judges it."""
     last = slots.agg(F.max("ts").alias("ts"))
@@ -159,6 +171,13 @@ def anomaly_replay_job(spark: SparkSession, tables_dir: str, a: float = 6.0, n:
     return anomaly_replay(slot_table(feed, messages), a, n)
 
 
+def segment_anomaly_alerts_job(spark: SparkSession, tables_dir: str, a: float = 6.0, n: int = 4, out_path: str | None = None) -> DataFrame:
+    """Replay the alert rule for every os and country, and write all alerts to one table."""
+    out_path = out_path or output_dir(spark, tables_dir, "alerts/segments")
+    segment_anomaly_alerts(*_tables(spark, tables_dir), a=a, n=n).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 # --------------------------------------------------------------------------- reference SQL
 
 SLOTS_SQL_TEMPLATE = """

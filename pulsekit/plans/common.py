@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,16 +76,17 @@ def last_date(*frames_and_cols) -> dt.date | None:
     return date_span(*frames_and_cols)[1]
 
 
-def first_date(*frames_and_cols) -> dt.date | None:
-    """Earliest calendar date over (DataFrame, timestamp column) pairs."""
-    return date_span(*frames_and_cols)[0]
-
-
 def day_after_last(*frames_and_cols) -> dt.date | None:
     last = last_date(*frames_and_cols)
     return None if last is None else last + dt.timedelta(days=1)
 
 
+def by_segment(df: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Each row once for every dimension it has a value of, as (``dimension``, ``dimension_value``); a null value is no segment."""
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("dimension_value")) for d in dimensions])
+    return df.select("*", F.inline(pairs)).where(F.col("dimension_value").isNotNull())
+
+
 def stack(df: DataFrame, keys: list[str], columns: list[str], name: str = "metric",
           value: str = "value", cast: str = "double") -> DataFrame:
     """Wide to long: one row per key and listed column, values cast to one type."""

@@ -183,7 +183,7 @@ def ctr_variant_tests(variants: DataFrame, a=1, b=2, alpha: float = 0.05) -> Dat
 
 def poisson_bootstrap(units: DataFrame, replicates: int = 2000, seed: int = 0) -> DataFrame:
     """Pooled CTR per arm for each of ``replicates`` Poisson(1)-weighted resamples of users."""
-    return _bootstrap(units, ARM, "likes", "views", UNIT, replicates, seed)
+    return _bootstrap(units, ARM, "likes", "views", replicates, seed)
 
 
 def bootstrap_difference(replicates: DataFrame, a=1, b=2) -> DataFrame:

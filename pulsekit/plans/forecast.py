@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsekit.plans.activity import feed_daily
-from pulsekit.plans.common import before, date_lit, day_after_last, stack, to_date_value
+from pulsekit.plans.common import before, by_segment, date_lit, day_after_last, stack, to_date_value
 from pulsekit.functions.dates import event_date
 from pulsekit.sources.tables import read_table
 
@@ -270,9 +270,8 @@ def segment_series(feed: DataFrame, as_of, periods: int = 14, dimensions: Sequen
     counted by many tasks.  A null value is no segment.
     """
     as_of = to_date_value(as_of)
-    values = F.inline(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("dimension_value")) for d in dimensions]))
     keys = ["dimension", "dimension_value"]
-    rows = before(feed, "time", as_of).select(event_date("time").alias("date"), "user_id", "action", values).where("dimension_value IS NOT NULL")
+    rows = by_segment(before(feed, "time", as_of), dimensions).select(*keys, event_date("time").alias("date"), "user_id", "action")
     per_user = rows.groupBy(*keys, "date", "user_id").agg(F.count_if(F.col("action") == "view").alias("views"), F.count_if(F.col("action") == "like").alias("likes"))
     daily = per_user.groupBy(*keys, "date").agg(F.count("user_id").alias("dau"), F.sum("views").alias("views"), F.sum("likes").alias("likes"))
     grid = daily.groupBy(*keys).agg(F.min("date").alias("first")).select(

@@ -62,18 +62,6 @@ def flag_marketplace(customers: DataFrame, orders: DataFrame, lines: DataFrame)
             "order_lines": ln.select(*lines.columns, "reason")}
 
 
-def ingest_counts(flagged: dict[str, DataFrame]) -> DataFrame:
-    """rows_in, rows_kept and rows_quarantined per table."""
-    parts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_in"),
-                    F.count_if(F.col("reason").isNull()).alias("rows_kept"),
-                    F.count_if(F.col("reason").isNotNull()).alias("rows_quarantined"))
-             for name, df in flagged.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def write_ingested(flagged: dict[str, DataFrame], out_dir: str) -> None:
     """Kept rows become curated tables; set-aside rows go to one quarantine table with their reason."""
     quarantine = None

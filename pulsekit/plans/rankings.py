@@ -177,10 +177,13 @@ def domain_rank_search_job(spark: SparkSession, tables_dir: str, pattern: str =
     return domain_rank_search(read_table(spark, tables_dir, "domains"), pattern)
 
 
-def domain_list_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Daily domain job: the three reports, each also written as a headerless CSV."""
+def domain_list_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, list_file: str | None = None) -> DataFrame:
+    """Daily domain job: the three reports, each also written as a headerless CSV.
+
+    The list is the ``domains`` table or, if given, a headerless CSV file of (rank, domain).
+    """
     from pulsekit.session import output_dir
-    report = domain_list_report(read_table(spark, tables_dir, "domains"))
+    report = domain_list_report(read_domain_list(spark, list_file) if list_file else read_table(spark, tables_dir, "domains"))
     write_domain_reports(report, out_dir or output_dir(spark, tables_dir, "reports/domains"))
     return report
 

@@ -8,17 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", header: bool = True,
-             names: Sequence[str] | None = None) -> DataFrame:
-    """Read comma- or semicolon-separated files with a declared schema.
-
-    Columns are taken by position; ``names`` renames them (files whose header
-    names differ from the schema still load the same way).
-    """
-    df = spark.read.csv(path, schema=schema, sep=sep, header=header, mode="PERMISSIVE")
-    return df.toDF(*names) if names else df
-
-
 def sink_csv(df: DataFrame, path: str, header: bool = False, single_file: bool = True) -> str:
     """Write a report as delimited text, replacing what a previous run wrote at ``path``."""
     out = df.coalesce(1) if single_file else df

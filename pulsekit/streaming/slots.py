@@ -107,6 +107,12 @@ def slot_stream(events: DataFrame, approx: bool = False) -> DataFrame:
     return _slot_columns(agg)
 
 
+def _closed_slots(spark: SparkSession, time, lateness: str) -> int:
+    """The number of slots since 1970 that have ended once a stream has seen ``time``."""
+    watermark = F.lit(time).cast("timestamp") - F.expr(f"INTERVAL '{lateness}'")
+    return spark.range(1).select(F.floor(F.unix_timestamp(watermark) / (15 * 60))).first()[0]
+
+
 def _consume(spark: SparkSession, tables_dir: str, out_dir: str, lateness: str, files_per_trigger: int, start) -> None:
     """Run the stream that ``start`` makes of the events until the available input is consumed and every due slot is closed."""
     clock_dir = os.path.join(out_dir, "clock")
@@ -124,9 +130,10 @@ def _consume(spark: SparkSession, tables_dir: str, out_dir: str, lateness: str,
 
     tick("begin", "1970-01-01")
     run()
-    times = [read_table(spark, tables_dir, name).select("time") for name in ("feed_actions", "message_actions")]
-    last = times[0].unionByName(times[1]).agg(F.max("time")).first()[0]
-    if last is not None:
+    ends = [read_table(spark, tables_dir, name).agg(F.max("time")).first()[0] for name in ("feed_actions", "message_actions")]
+    last = max((end for end in ends if end is not None), default=None)
+    # slots stay due only if the table that ended first holds the watermark in an earlier slot
+    if last is not None and (None in ends or _closed_slots(spark, min(ends), lateness) < _closed_slots(spark, last, lateness)):
         tick(f"{last:%Y%m%dT%H%M%S%f}", last)
         run()
 

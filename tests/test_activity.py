@@ -139,3 +139,23 @@ def test_an_emptied_day_has_no_rows_for_any_reader(spark, scratch):
         stored = spark.read.parquet(path)
         assert sorted({str(r.event_date) for r in stored.collect()}) == ["2026-09-01", "2026-09-03"]
         assert stored.count() == 6 and activity.read_published(spark, path, "2026-09-02").count() == 0
+
+
+def test_the_morning_report_gives_each_value_with_its_change(spark):
+    day = dt.date(2026, 11, 30)
+    values = {"dau": (1250.0, 1000.0), "messages": (3.0, 0.0), "senders": (2.0, None), "receivers": (5.0, 5.0), "views": (99_999.0, 100_000.0),
+              "likes": (0.0, 4.0), "ctr": (0.1825, 0.18325)}
+    rows = [(m, day, current, previous, None) for m, (current, previous) in values.items()]
+    report = spark.createDataFrame(rows, "metric string, report_date date, current double, previous double, change_pct double")
+    row, = activity.app_report_digest(report).collect()
+    assert row.report_date == day and row.message.split("\n") == [
+        "*Ежедневный отчет* (за 2026-11-30):", "DAU: 1250 (+25.0% д/д)", "Отправлено сообщений: 3 (нет данных)", "Отправители: 2 (нет данных)",
+        "Получатели: 5 (+0.0% д/д)", "Просмотры: 99999 (-0.0% д/д)", "Лайки: 0 (-100.0% д/д)", "CTR: 18.25% (-0.4% д/д)"]
+
+
+def test_the_report_comes_with_the_daily_history(spark, sf001, scratch):
+    digest = activity.app_report_digest_job(spark, sf001, out_dir=scratch).first()
+    assert spark.read.text(os.path.join(scratch, "message")).count() == 8 == len(digest.message.split("\n"))
+    history = spark.read.csv(os.path.join(scratch, "history"), header=True)
+    assert history.columns == ["event_date", "messages", "senders", "receivers", "dau", "views", "likes", "ctr"]
+    assert history.count() == activity.daily_app_metrics_job(spark, sf001).count()

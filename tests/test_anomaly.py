@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from pulsekit.plans import anomaly
+from pulsekit.sources import read_table
 
 
 def slots(spark, views):
@@ -39,3 +42,14 @@ def test_centered_bands_look_one_row_ahead(spark):
     trailing = {r.ts: r.up for r in anomaly.iqr_bands(s, centered=False).where("metric = 'views'").collect()}
     last_but_one = sorted(centered)[-2]
     assert centered[last_but_one] != trailing[last_but_one]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_a_segments_alerts_do_not_depend_on_other_segments(spark, data_root, folder):
+    feed, messages = (read_table(spark, os.path.join(data_root, folder), n) for n in ("feed_actions", "message_actions"))
+    got = anomaly.segment_anomaly_alerts(feed, messages).collect()
+    countries = sorted({r.dimension_value for r in got if r.dimension == "country"})
+    for dimension, value in (("os", "iOS"), ("country", countries[0])):
+        alone = anomaly.anomaly_replay(anomaly.slot_table(feed.where(F.col(dimension) == value), messages.where(F.col(dimension) == value)))
+        want = {(r.metric, r.ts, r.current, r.previous, r.drop_pct) for r in alone.collect() if max(r.current - r.up, r.low - r.current) > 1e-9}
+        assert {(r.metric, r.ts, r.current, r.previous, r.drop_pct) for r in got if (r.dimension, r.dimension_value) == (dimension, value)} == want and want

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 from pyspark.sql import functions as F
 
 from pulsekit.operators.ranks import number_rows
-from pulsekit.plans import leaderboards
+from pulsekit.plans import leaderboards, rankings
 
 DAY = dt.datetime(2026, 9, 1, 12)
 
@@ -62,3 +63,11 @@ def test_late_orders_are_shared_out_among_sellers(spark):
                                   "order_id string, seller_id string, shipping_limit_date timestamp_ntz, price double")
     got = sorted(map(tuple, leaderboards.seller_handover_report(facts, lines).collect()))
     assert got == [(1, "s1", 2, 1, 0.5, 1, 6.0, 0.5), (2, "s2", 1, 1, 1.0, 0, 1.0, 1.0), (3, "s0", 2, 0, 0.0, 0, 6.0, 1.0)]
+
+
+def test_the_domain_report_also_takes_a_list_file(spark, scratch):
+    path = os.path.join(scratch, "list.csv")
+    with open(path, "w") as f:
+        f.write("1,a.com\n2,b.com\n3,long.name.org\n")
+    report = rankings.domain_list_report_job(spark, scratch, os.path.join(scratch, "out"), path).collect()
+    assert {(r.name, r.value) for r in report if r.report == "top_zones"} == {("com", 2), ("org", 1)}
