@@ -8,7 +8,8 @@ that agree in a band of registers are candidates.
 
 Candidates are compared in two steps.  Each bucket first links its members to
 two of them, which joins a group of copies with few comparisons; then only
-members that are still in different components are compared with each other.
+members that are still in different components are compared with each other,
+and of those only pairs whose parity bits can agree with the required similarity.
 Every link is confirmed: a joint likelihood of the registers and the known set
 sizes drops hopeless pairs, and the shingles themselves decide the rest.
 
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.llm.components import components
@@ -42,6 +43,8 @@ _BATCH = 1 << 20
 _MARGIN = 12.5
 #: Signature bits that may differ; at the required similarity 32 of 256 do, with a deviation of 6.3.
 _BITS_APART = 64
+#: Words of 64 parity bits; two sets differ in at least as many shingles as parity bits.
+_PARITY_WORDS = 16
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,6 +84,15 @@ def sketch(elements: np.ndarray, first: np.ndarray, registers: int = REGISTERS)
     return np.where(size[:, None] > 0, np.clip(scale, 1, 65535), 0).astype("<u2")
 
 
+def parity(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Bits of each set that say whether an odd number of its elements fell on them, as 64-bit words."""
+    words = np.zeros((len(first) - 1, _PARITY_WORDS), np.uint64)
+    place = (elements >> np.uint64(6)) % np.uint64(_PARITY_WORDS)
+    row = np.repeat(np.arange(len(words)), np.diff(first))
+    np.bitwise_xor.at(words.reshape(-1), row * _PARITY_WORDS + place.astype(np.int64), np.uint64(1) << (elements & np.uint64(63)))
+    return words
+
+
 def plausible(left: np.ndarray, right: np.ndarray, left_size: np.ndarray, right_size: np.ndarray, similarity: float) -> np.ndarray:
     """Whether sets with these registers and sizes may be at least this similar, by the registers' joint likelihood."""
     u = left_size / (left_size + right_size)
@@ -113,7 +125,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = pa.Array.from_buffers(pa.binary(2 * REGISTERS), len(node), [None, pa.py_buffer(registers.tobytes())]).cast(pa.binary())
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text_key"), pa.array(np.diff(first)), pa.array(node), packed,
-             pa.array(list(bits.view(np.int64)), pa.list_(pa.int64()))], names=["doc_id", "text_key", "n_shingles", "node", "registers", "bits"])
+             *[pa.array(list(x.view(np.int64)), pa.list_(pa.int64())) for x in (bits, parity(elements, first))]],
+            names=["doc_id", "text_key", "n_shingles", "node", "registers", "bits", "parity"])
 
 
 def _keep_plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,9 +161,9 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame
 def _grouped(docs: DataFrame) -> DataFrame:
     """Every document's ``doc_id``, ``text_key`` and ``n_shingles``, with the same ``root`` for those linked directly or through others."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    sketches = materialize(docs.mapInArrow(_sketches, "doc_id long, text_key long, n_shingles long, node long, registers binary, bits array<long>"))
+    sketches = materialize(docs.mapInArrow(_sketches, "doc_id long, text_key long, n_shingles long, node long, registers binary, bits array<long>, parity array<long>"))
     nodes = materialize(sketches.where("n_shingles > 0").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("sample"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers"), F.first("bits").alias("bits")))
+        F.min(F.struct("doc_id", "text_key")).alias("sample"), *[F.first(c).alias(c) for c in ("n_shingles", "registers", "bits", "parity")]))
 
     width = 2 * REGISTERS // BANDS
     bands = F.explode(F.array(*[F.xxhash64(F.lit(i), F.substring("registers", i * width + 1, width)) for i in range(BANDS)])).alias("band")
@@ -159,12 +172,16 @@ def _grouped(docs: DataFrame) -> DataFrame:
     stars = members.join(ends, "band").select("node", F.explode(F.array("low", "high")).alias("end")).where("node <> end")
     links = materialize(_confirmed(stars.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct(), nodes, docs))
 
-    rooted = nodes.join(components(links), "node", "left").select("node", "registers", "bits", F.coalesce("root", "node").alias("root"))
-    members = rooted.select("node", "root", "bits", bands)
+    members = nodes.join(components(links), "node", "left").select("node", F.coalesce("root", "node").alias("root"), bands)
     mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    members = materialize(members.join(mixed, "band"))
-    apart = sum(F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(2 * REGISTERS // 64))
-    across = members.alias("x").join(members.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root")) & (apart <= _BITS_APART))
+    members = materialize(members.join(mixed, "band").join(nodes.select("node", "n_shingles", "bits", "parity"), "node"))
+
+    def apart(column: str, words: int) -> Column:
+        return sum(F.bit_count(F.col(f"x.{column}")[i].bitwiseXOR(F.col(f"y.{column}")[i])) for i in range(words))
+
+    most = (100 - SIMILARITY) * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+    across = members.alias("x").join(members.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root"))
+                                     & ((100 + SIMILARITY) * apart("parity", _PARITY_WORDS) <= most) & (apart("bits", 2 * REGISTERS // 64) <= _BITS_APART))
     across = across.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct().join(links, ["a", "b"], "left_anti")
     roots = components(links.unionByName(_confirmed(across, nodes, docs)))
 

@@ -94,25 +94,51 @@ def test_index_changes_between_runs(docs, spark):
     assert after.count() == index.count() - 1
 
 
-def test_near_copies(docs, nothing):
+def _near_copies(rows):
+    """(doc_id, set size, smallest linked doc_id) of every row, by comparing all pairs."""
     sets = []
-    for _, t in TEXTS:
+    for _, t in rows:
         w = WORDS.findall(_lower(t))
         sets.append({tuple(w[k:k + 5]) for k in range(len(w) - 4)} if len(w) >= 5 else {tuple(w)} - {()})
-    group = list(range(len(TEXTS)))
+    group = list(range(len(rows)))
     for a, x in enumerate(sets):
         for b in range(a):
             if x and sets[b] and 100 * len(x & sets[b]) >= 75 * len(x | sets[b]) and group[a] != group[b]:
                 old, new = group[a], group[b]
                 group = [new if g == old else g for g in group]
     smallest = {}
-    for (i, _), g in zip(TEXTS, group):
+    for (i, _), g in zip(rows, group):
         smallest[g] = min(smallest.get(g, 2**63), 2**63 if i is None else i)
-    want = [(i, len(s), smallest[g] if smallest[g] < 2**63 else None) for (i, _), s, g in zip(TEXTS, sets, group)]
-    assert _rows(near_dedup.near_duplicates(docs), "doc_id", "n_shingles", "component_id") == sorted(map(str, want))
+    return sorted(str((i, len(s), smallest[g] if smallest[g] < 2**63 else None)) for (i, _), s, g in zip(rows, sets, group))
+
+
+def test_near_copies(docs, nothing):
+    assert _rows(near_dedup.near_duplicates(docs), "doc_id", "n_shingles", "component_id") == _near_copies(TEXTS)
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_a_large_group_around_the_required_similarity(spark):
+    rng = random.Random(3)
+    base = [f"w{k}" for k in range(150)]
+    rows = []
+    for i in range(250):  # variants that share their changes, so that most are 60 to 80 % similar
+        words = list(base)
+        for k in rng.sample(range(2, 150, 5), rng.choice([1, 2, 6, 7])):
+            words[k] = f"other{k}"
+        rows.append((i, " ".join(words)))
+    want = _near_copies(rows)
+    assert 10 < len({w.split(", ")[2] for w in want}) < 200
+    assert _rows(near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")), "doc_id", "n_shingles", "component_id") == want
+
+
+def test_sets_differ_in_at_least_as_many_items_as_parity_bits():
+    items = np.random.default_rng(4).integers(0, 2**63, 400).astype(np.uint64)
+    parts = [items[:300], items[40:], items[:0]]
+    left, right, none = near_dedup.parity(np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])]))
+    assert 110 < np.bitwise_count(left ^ right).sum() <= 140
+    assert not none.any()
+
+
 def test_a_dropped_text_takes_no_other_with_its_id_along(spark):
     rng = random.Random(8)
     words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(300)]
