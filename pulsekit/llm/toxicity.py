@@ -29,7 +29,7 @@ SIZES = (4, 5, 6)
 BITS = 20
 REJECT_FROM = 0.7
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_BATCH = 1 << 20
+_BATCH = 1 << 18
 
 
 def present(data: np.ndarray, offsets: np.ndarray, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +52,7 @@ def present(data: np.ndarray, offsets: np.ndarray, known: np.ndarray | None = No
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of each label that have each feature, summed over the task."""
     counts = np.zeros((2, 1 << BITS), np.int64)
-    for batch in split_batches(batches, _BATCH // 4):
+    for batch in split_batches(batches, _BATCH):
         text, feature = present(*text_buffer(batch.column("text")))
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False) > 0
         for label in (0, 1):
@@ -146,8 +146,9 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, reject_from: float = REJECT_F
     weights, intercept = fit(docs, labels)
     model = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
 
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in split_batches(batches, _BATCH):
-            yield batch.filter(pa.array(_probabilities(batch.column("text"), model.value, intercept) < reject_from))
+    @F.arrow_udf("double")
+    def toxic(texts: pa.Array) -> pa.Array:
+        parts = split_batches([pa.RecordBatch.from_arrays([texts], names=["text"])], _BATCH)
+        return pa.array(np.concatenate([np.zeros(0), *[_probabilities(part.column("text"), model.value, intercept) for part in parts]]))
 
-    return docs.mapInArrow(clean, docs.schema)
+    return docs.where(toxic("text") < reject_from)
