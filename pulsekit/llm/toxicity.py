@@ -103,8 +103,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_texts: i
     def scaled(columns):
         return SparseVector(len(ratios), columns, ratios[columns])
 
-    vectors = materialize(training.mapInArrow(rows, "label double, columns array<int>").select("label", scaled("columns").alias("features")))
-    model = LogisticRegression(regParam=penalty, standardization=False, maxIter=60).fit(vectors)
+    # written before the vectors are made, so that no task needs two Python workers
+    listed = materialize(training.mapInArrow(rows, "label double, columns array<int>"))
+    model = LogisticRegression(regParam=penalty, standardization=False, maxIter=60).fit(listed.select("label", scaled("columns").alias("features")))
     weights[features] = model.coefficients.toArray() * ratios
     return weights, float(model.intercept)
 
