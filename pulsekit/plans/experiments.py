@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.functions.hashing import hex_mod, salted_digest, xxhash_bucket
+from pulsekit.functions.hashing import hex_mod, salted_digest, salted_group, xxhash_bucket
 from pulsekit.operators import stats
 from pulsekit.operators.ranks import quantiles
 from pulsekit.operators.reshape import histogram
@@ -27,6 +27,7 @@ UNIT = "user_id"
 DEFAULT_ARMS = (1, 2)
 AA_ARMS = (2, 3)
 AA_START, AA_END = "2026-09-01", "2026-09-30"
+SPLIT_SALT, SPLIT_GROUPS = "exp_mess_1", 4
 
 
 # --------------------------------------------------------------------------- units
@@ -36,7 +37,11 @@ def experiment_user_ctr(feed: DataFrame, start=None, end=None, arms: Sequence[in
     rows = between_dates(feed, "time", start, end)
     if arms is not None:
         rows = rows.where(F.col(ARM).isin(*arms))
-    return (rows.groupBy(ARM, UNIT)
+    return _ctr(rows, ARM, UNIT)
+
+
+def _ctr(rows: DataFrame, *keys: str) -> DataFrame:
+    return (rows.groupBy(*keys)
             .agg(F.count_if(F.col("action") == "like").alias("likes"),
                  F.count_if(F.col("action") == "view").alias("views"))
             .withColumn("ctr", F.try_divide(F.col("likes").cast("double"), F.col("views"))))
@@ -46,7 +51,16 @@ def _rated(units: DataFrame) -> DataFrame:
     return units.where(F.col("ctr").isNotNull())
 
 
-def hash_split_users(feed: DataFrame, salt: str = "exp_mess_1", n_groups: int = 4) -> DataFrame:
+def hash_split_user_ctr(feed: DataFrame, start=AA_START, end=AA_END, salt: str = SPLIT_SALT, n_groups: int = SPLIT_GROUPS) -> DataFrame:
+    """Likes, views and CTR per user over the dates ``start`` .. ``end`` inclusive, the arm being the user's group of :func:`hash_split_users`.
+
+    The units are written before they are split, so only users are hashed, not events.
+    """
+    users = materialize(_ctr(between_dates(feed, "time", start, end), UNIT))
+    return users.select(salted_group(UNIT, salt, n_groups).alias(ARM), "*")
+
+
+def hash_split_users(feed: DataFrame, salt: str = SPLIT_SALT, n_groups: int = SPLIT_GROUPS) -> DataFrame:
     """Every distinct feed user with a salted-MD5 group and that group's size."""
     users = (feed.select(UNIT).distinct()
              .select(UNIT, salted_digest(UNIT, salt).alias("_digest"))
@@ -230,8 +244,8 @@ def experiment_user_ctr_job(spark: SparkSession, tables_dir: str, start=None, en
     return _units(spark, tables_dir, start, end, arms)
 
 
-def hash_split_users_job(spark: SparkSession, tables_dir: str, salt: str = "exp_mess_1",
-                         n_groups: int = 4) -> DataFrame:
+def hash_split_users_job(spark: SparkSession, tables_dir: str, salt: str = SPLIT_SALT,
+                         n_groups: int = SPLIT_GROUPS) -> DataFrame:
     return hash_split_users(_feed(spark, tables_dir), salt, n_groups)
 
 
@@ -311,9 +325,9 @@ def bootstrap_difference_job(spark: SparkSession, tables_dir: str, start=None, e
     return bootstrap_difference(reps, arms[0], arms[1])
 
 
-def aa_test_job(spark: SparkSession, tables_dir: str, start=None, end=None, arms=AA_ARMS,
+def aa_test_job(spark: SparkSession, tables_dir: str, start=AA_START, end=AA_END, arms=AA_ARMS,
                 replicates: int = 10000, size: int = 500, seed: int = 0) -> DataFrame:
-    return aa_test(_units(spark, tables_dir, start, end, arms), arms[0], arms[1], replicates, size, seed)
+    return aa_test(hash_split_user_ctr(_feed(spark, tables_dir), start, end), arms[0], arms[1], replicates, size, seed)
 
 
 def aa_calibration_job(spark: SparkSession, tables_dir: str, start=AA_START, end=AA_END, arms=AA_ARMS,

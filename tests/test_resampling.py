@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import math
+import os
 import random
 
 import pytest
@@ -82,3 +85,24 @@ def test_aa_false_positive_rate(spark):
 def test_size_above_arm_is_an_error(spark):
     with pytest.raises(ValueError):
         E.aa_test(units(spark, n=30), 2, 3, replicates=5, size=31).collect()
+
+
+def test_aa_jobs_compare_the_hash_split_in_september(spark, scratch):
+    # Made-up users, all of one stored group.  A draw of six takes whole arms, so every replicate gives the test of the full arms.
+    split = {2: [], 3: []}
+    for user in range(1, 200):
+        group = int(hashlib.md5(f"{user}-exp_mess_1".encode()).hexdigest(), 16) % 4
+        if len(split.get(group, range(6))) < 6:
+            split[group].append(user)
+    day, rows, values = dt.datetime(2026, 9, 30, 23), [], []
+    for group, users in split.items():
+        for i, user in enumerate(users):
+            rows += [(user, "view", day)] * 10 + [(user, "like", day)] * (i % 4 + group) + [(user, "like", day + dt.timedelta(days=1))] * i
+            values.append((group, user, (i % 4 + group) / 10))
+    feed = spark.createDataFrame(rows, "user_id long, action string, time timestamp_ntz")
+    feed.selectExpr("*", "1 AS exp_group").write.parquet(os.path.join(scratch, "feed_actions.parquet"))
+    want = E.stats.welch_test(spark.createDataFrame(values, "exp_group int, user_id long, ctr double"), "exp_group", "ctr", 2, 3).first().p_value
+    got = E.aa_test_job(spark, scratch, replicates=3, size=6).collect()
+    assert sorted(r.replicate for r in got) == [1, 2, 3] and all(math.isclose(r.p_value, want) for r in got)
+    with pytest.raises(ValueError):
+        E.aa_test_job(spark, scratch, replicates=3, size=7)
