@@ -332,8 +332,7 @@ def aa_test_job(spark: SparkSession, tables_dir: str, start=AA_START, end=AA_END
 
 def aa_calibration_job(spark: SparkSession, tables_dir: str, start=AA_START, end=AA_END, arms=AA_ARMS,
                        replicates: int = 10000, size: int = 500, seed: int = 0, alpha: float = 0.05) -> DataFrame:
-    p = aa_test(_units(spark, tables_dir, start, end, arms), arms[0], arms[1], replicates, size, seed)
-    return aa_calibration(p, alpha)
+    return aa_calibration(aa_test_job(spark, tables_dir, start, end, arms, replicates, size, seed), alpha)
 
 
 

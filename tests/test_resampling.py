@@ -104,5 +104,6 @@ def test_aa_jobs_compare_the_hash_split_in_september(spark, scratch):
     want = E.stats.welch_test(spark.createDataFrame(values, "exp_group int, user_id long, ctr double"), "exp_group", "ctr", 2, 3).first().p_value
     got = E.aa_test_job(spark, scratch, replicates=3, size=6).collect()
     assert sorted(r.replicate for r in got) == [1, 2, 3] and all(math.isclose(r.p_value, want) for r in got)
+    assert {r.replicates for r in E.aa_calibration_job(spark, scratch, replicates=3, size=6).collect()} == {3}
     with pytest.raises(ValueError):
         E.aa_test_job(spark, scratch, replicates=3, size=7)
