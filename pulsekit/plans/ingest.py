@@ -26,9 +26,11 @@ def collapse_retries(events: DataFrame, time: str = "time") -> DataFrame:
     """One row per distinct event with its ``event_date`` and how often it ``arrived``.
 
     Rows equal in every column, nulls included, are one event sent again.  The
-    date is that of the event's own time, however late it was stored.
+    date is that of the event's own time, however late it was stored.  Rows are
+    dealt out before they are grouped: few are copies, so grouping them where
+    they are read would hold nearly every row of a file split in memory.
     """
-    return events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("arrived")).withColumn("event_date", F.to_date(time))
+    return events.repartition(*events.columns).groupBy(*events.columns).agg(F.count(F.lit(1)).alias("arrived")).withColumn("event_date", F.to_date(time))
 
 
 def write_events(collapsed: DataFrame, out_dir: str, name: str, time: str = "time") -> None:

@@ -29,6 +29,14 @@ def test_a_later_log_replaces_only_its_own_days(spark, scratch):
     assert sorted(r.user_id for r in spark.read.parquet(os.path.join(scratch, "curated", "log")).collect()) == [2, 3]
 
 
+def test_events_are_not_grouped_before_they_are_dealt_out(spark, scratch):
+    spark.createDataFrame([(1, DAY, "a"), (1, DAY, "a")], EVENTS).write.parquet(os.path.join(scratch, "log"))
+    collapsed = ingest.collapse_retries(spark.read.parquet(os.path.join(scratch, "log")))
+    assert [r.arrived for r in collapsed.collect()] == [2]
+    plan = collapsed._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("HashAggregate")
+
+
 def test_unusable_lines_are_set_aside_with_a_reason(spark, scratch):
     # deliberately broken lines
     files = {"groups": "id;arm\n1; b \n2;A\n2;B\n3;C\n4.5;A\n;A\n7\n8;A;x\n",
