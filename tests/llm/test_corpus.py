@@ -9,6 +9,7 @@ import re
 import uuid
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -309,6 +310,22 @@ def test_the_sixth_byte_back_decides(spark):
     assert scores[1000] > scores[1001] + 0.5
 
 
+def test_counts_of_a_task_take_little_room():
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(2000)]
+    texts = [" ".join(rng.choices(words, k=200)) for _ in range(400)]
+    batch = pa.RecordBatch.from_pydict({"learn": [True] * len(texts), "text": texts})
+    tallied = list(language_model._tally(iter([batch])))
+    assert sum(b.nbytes for b in tallied) < 2 * sum(map(len, texts))
+
+
+def test_scores_do_not_depend_on_what_is_sent_to_all_tasks(docs, monkeypatch):
+    scores = lambda: sorted((str(r.doc_id), r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in language_model.language_model_report(docs).collect())
+    sent = scores()
+    monkeypatch.setattr(language_model, "COMMON", 0)
+    assert scores() == sent
+
+
 def test_context_weights_sum_to_one():
     rng = np.random.default_rng(3)
     grams = np.arange(256) | 97 << 8 | 98 << 16
