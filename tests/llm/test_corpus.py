@@ -322,8 +322,9 @@ def test_counts_of_a_task_take_little_room():
 def test_scores_do_not_depend_on_what_is_sent_to_all_tasks(docs, monkeypatch):
     scores = lambda: sorted((str(r.doc_id), r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in language_model.language_model_report(docs).collect())
     sent = scores()
-    monkeypatch.setattr(language_model, "COMMON", 0)
-    assert scores() == sent
+    for common in (0, 50):
+        monkeypatch.setattr(language_model, "COMMON", common)
+        assert scores() == sent
 
 
 def test_context_weights_sum_to_one():
