@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Every stage takes what the one before kept and is written as a table before the
-next one starts, so a lost executor repeats one stage at most.
+next one starts, so a lost executor repeats one stage at most.  Stages that read
+texts in Python get them in small batches, so memory doesn't grow with their length.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from pulsekit.llm.jobs import tokenizer_file
 from pulsekit.llm.near_dedup import drop_near_duplicates
 from pulsekit.llm.packing import pack_documents
 from pulsekit.llm.toxicity import drop_toxic
-from pulsekit.session import materialize
+from pulsekit.session import limit_arrow_batches, materialize
 from pulsekit.sources import read_table
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    limit_arrow_batches(spark)
     return drop_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
@@ -27,14 +29,17 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    limit_arrow_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    limit_arrow_batches(spark)
     return pack_documents(docs, tokenizer_file())
 
 

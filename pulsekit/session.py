@@ -8,6 +8,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def build_session(master: str = "local[*]", app: str = "pulsekit",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -37,6 +39,17 @@ def build_session(master: str = "local[*]", app: str = "pulsekit",
     return spark
 
 
+def limit_arrow_batches(spark: SparkSession, size: str = "4m") -> None:
+    """End the Arrow batches that Python workers get at ``size`` of data, unless the session names a size itself.
+
+    Spark fills a batch with up to 10,000 rows or 64 MB, and a task holds several
+    copies of it outside the heap; with long texts these take hundreds of MB of an
+    executor.  The limit stays for the session, since frames run after a job returns them.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, size)
+
+
 _LOCAL_DIRS: dict[str, str] = {}
 
 
